@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart import storage
-from staymart.plans import clean, geo, gold, history, insights, market, quality, silver
+from staymart.plans import clean, geo, gold, history, insights, landing, market, quality, silver
 from staymart.plans.clean import CleanModel
 from staymart.sources import files
 from staymart.sources.tables import RawTables
@@ -69,6 +69,14 @@ def fact_listing(spark: SparkSession, source_dir: str) -> DataFrame:
     return _stored(spark, _parts(spark, source_dir).fact_listing(), "fact_listing")
 
 
+def dim_date_complete(spark: SparkSession, source_dir: str) -> DataFrame:
+    return gold.dim_date_complete(RawTables(spark, source_dir).calendar)
+
+
+def file_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    return landing.file_manifest(RawTables(spark, source_dir).landed_files)
+
+
 def top_neighbourhoods(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten neighbourhood names with the most listing-day fact rows."""
     parts = _parts(spark, source_dir)
@@ -305,7 +313,7 @@ def quarantine_calendar_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     checked = quality.validate_calendar(RawTables(spark, source_dir).calendar)
     root = storage.run_folder(spark, "calendar_validation")
     files.overwrite_table(checked, f"{root}/checked", partition_by=["valid"])
-    stored = spark.read.parquet(f"{root}/checked")
+    stored = spark.read.parquet(f"{root}/checked").withColumn("valid", F.col("valid").cast("boolean"))
     valid_rows = stored.where("valid").drop("valid", "error")
     files.overwrite_table(clean.normalize_calendar(valid_rows), f"{root}/calendar_typed", partition_by=["city"])
     files.overwrite_table(stored.where(~F.col("valid")).drop("valid"), f"{root}/calendar_quarantine")

@@ -76,7 +76,7 @@ def stratified_listing_sample(listings: DataFrame, seed: int = 7, fraction: floa
     under the fraction, so the same seed gives the same sample whatever the
     partitioning, and every city is sampled at the same rate.
     """
-    u = (F.xxhash64(F.lit(seed), "city", "id") & F.lit(0x7FFFFFFFFFFFFFFF)).cast("double") / float(2**63)
+    u = F.xxhash64(F.lit(seed), "city", "id").bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
     return listings.where(u < fraction).select("city", "id", "room_type", "price", "neighbourhood_cleansed")
 
 
@@ -234,8 +234,9 @@ def price_outliers(listings: DataFrame, min_group: int = 4) -> DataFrame:
         F.percentile(p, F.lit(0.25)).alias("q1"),
         F.percentile(p, F.lit(0.75)).alias("q3"),
     ).where(F.col("n") >= min_group)
-    on = [priced[c].eqNullSafe(bounds[c]) for c in group]
-    joined = priced.join(bounds, on).select(*[priced[c] for c in group], "id", "price", "q1", "q3")
+    p_, b_ = priced.alias("p"), bounds.alias("b")
+    on = [F.col(f"p.{c}").eqNullSafe(F.col(f"b.{c}")) for c in group]
+    joined = p_.join(b_, on).select(*[F.col(f"p.{c}").alias(c) for c in group], "p.id", "p.price", "b.q1", "b.q3")
     iqr = F.col("q3") - F.col("q1")
     direction = (
         F.when(p < F.col("q1") - 1.5 * iqr, F.lit("low")).when(p > F.col("q3") + 1.5 * iqr, F.lit("high"))
