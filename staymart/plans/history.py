@@ -36,7 +36,8 @@ def merge_latest(spark: SparkSession, table: str, batch: DataFrame, root: str) -
         state = batch
     merged = current_listings(state)
     location = f"{root.rstrip('/')}/{table}-{uuid.uuid4().hex[:12]}"
-    return files.replace_table(merged, table, location).select(*columns)
+    merged.write.mode("errorifexists").parquet(location)
+    return files.repoint_table(spark, table, location).select(*columns)
 
 
 def listing_change_log(listings: DataFrame) -> DataFrame:

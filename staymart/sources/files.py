@@ -112,6 +112,21 @@ def replace_table(
     return df.sparkSession.table(name)
 
 
+def repoint_table(spark: SparkSession, name: str, location: str, format: str = "parquet") -> DataFrame:
+    """Point a catalog table at data already written to ``location``, creating it if needed.
+
+    Used when the new data was computed from the table itself: it is written
+    to a new location first, so the old files are never overwritten while
+    they are read, and only then does the catalog entry move.
+    """
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, path=location, source=format)
+    return spark.table(name)
+
+
 def query_path(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
     """A stored table queried by path from SQL, with no catalog entry."""
     return spark.sql(f"SELECT * FROM {format}.`{path}`")
