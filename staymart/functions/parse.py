@@ -65,9 +65,14 @@ def double(c: Column | str) -> Column:
 
 
 def strict_date(c: Column | str) -> Column:
-    """Text in exactly yyyy-MM-dd form to a date; impossible dates give NULL."""
+    """Text in exactly yyyy-MM-dd form to a date; impossible dates give NULL.
+
+    The pattern pins the shape, and a plain cast, which rejects impossible
+    days such as 2025-02-29, does the rest; it is much cheaper per row than a
+    formatter-based parse.
+    """
     c = _col(c)
-    return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(DATE_PATTERN), c.try_cast("date"))
 
 
 def string_list(c: Column | str) -> Column:

@@ -79,8 +79,7 @@ def file_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_neighbourhoods(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten neighbourhood names with the most listing-day fact rows."""
-    parts = _parts(spark, source_dir)
-    return gold.top_neighbourhoods(parts.fact_listing(), parts.dim_neighbourhood())
+    return _parts(spark, source_dir).top_neighbourhoods()
 
 
 def listing_extract(spark: SparkSession, source_dir: str) -> DataFrame:
