@@ -26,8 +26,14 @@ def file_manifest(landed: DataFrame) -> DataFrame:
 
 def processable_versions(landed: DataFrame) -> DataFrame:
     """Distinct (path, modified_at) versions of non-empty data files."""
-    return (
-        landed.where(is_data_file(F.col("path")) & (F.col("size_bytes") > 0))
-        .select("path", "modified_at", "dataset", "city", "size_bytes")
-        .dropDuplicates(["path", "modified_at"])
+    files = landed.where(is_data_file(F.col("path")) & (F.col("size_bytes") > 0)).select(
+        "path", "modified_at", "dataset", "city", "size_bytes"
+    )
+    return one_per_version(files)
+
+
+def one_per_version(files: DataFrame) -> DataFrame:
+    """One row per (path, modified_at), picked by a total order so reruns agree."""
+    return first_per_key(
+        files, ["path", "modified_at"], [F.col("size_bytes").desc(), F.col("dataset").asc(), F.col("city").asc()]
     )

@@ -24,7 +24,7 @@ def processed_versions(spark: SparkSession, log_path: str) -> DataFrame | None:
         log = spark.read.parquet(log_path)
     except AnalysisException:
         return None
-    return log.select(*LOG_COLUMNS).dropDuplicates(["path", "modified_at"])
+    return landing.one_per_version(log.select(*LOG_COLUMNS))
 
 
 def record_new_versions(spark: SparkSession, landed: DataFrame, log_path: str) -> DataFrame:
