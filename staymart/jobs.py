@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart import storage
-from staymart.plans import clean, geo, gold, history, insights, landing, market, quality, silver
+from staymart.plans import clean, geo, gold, history, insights, landing, market, models, quality, silver
 from staymart.plans.clean import CleanModel
 from staymart.sources import files
 from staymart.sources.tables import RawTables
@@ -369,3 +369,23 @@ def host_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dim_host_current(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.dim_host_current(RawTables(spark, source_dir).listings)
+
+
+# ---------------------------------------------------------------- learned models
+
+
+def listing_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.listing_clusters(_listing_level(spark, source_dir))
+
+
+def price_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.price_model(_listing_level(spark, source_dir))
+
+
+def superhost_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.superhost_classifier(_listing_level(spark, source_dir))
+
+
+def occupancy_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    model = _clean(spark, source_dir)
+    return models.occupancy_forecast(models.daily_occupancy(model.days, model.listings))
