@@ -47,8 +47,13 @@ def build_boundaries(shapes: DataFrame) -> DataFrame:
 
 
 def boundary_keys(shapes: DataFrame) -> DataFrame:
-    """Distinct (city, neighbourhood) names that some boundary feature carries."""
-    return features(shapes).select("city", "neighbourhood").where(F.col("neighbourhood").isNotNull()).distinct()
+    """Distinct (city, neighbourhood) names that some boundary feature carries.
+
+    The names are taken out of the feature array before it is exploded, so
+    the scan reads only ``properties.neighbourhood``, never the geometry.
+    """
+    names = shapes.select("city", F.explode(F.col("features.properties.neighbourhood")).alias("neighbourhood"))
+    return names.where(F.col("neighbourhood").isNotNull()).distinct()
 
 
 def silver_listing_columns() -> list[str]:
