@@ -131,6 +131,18 @@ class CleanModel:
             parse.integer("maximum_nights").alias("maximum_nights"),
         ).where(F.col("date").isNotNull())
         self._day_keys = typed_days.select("city", "listing_id").distinct()
+        self._availability = (
+            calendar.select(
+                "city",
+                F.col("listing_id").alias("listing_key"),
+                parse.strict_date("date").alias("date"),
+                parse.flag("available").alias("available"),
+            )
+            .where(F.col("date").isNotNull())
+            .groupBy("city", "listing_key", "date")
+            .agg(F.min("available").alias("available"))
+            .select("city", parse.big_integer("listing_key").alias("listing_id"), "date", "available")
+        )
         self._days = first_per_key(
             typed_days,
             ["city", "listing_key", "date"],
@@ -142,6 +154,23 @@ class CleanModel:
             ],
         ).drop("listing_key")
 
+    @property
+    def availability(self) -> DataFrame:
+        """(city, listing_id, date, available) of every clean-eligible listing-day.
+
+        The deduplicated row of a listing-day is the first by availability, so
+        its ``available`` is the smallest of the day's values. Analyses that
+        need nothing else read this plain aggregate instead of the full
+        deduplication: one hash aggregate, partially applied before the
+        shuffle, with no money or integer parsing.
+        """
+        return self._availability
+
+    def availability_with(self, *listing_columns: str) -> DataFrame:
+        """Listing-day availability joined to the chosen listing-level columns."""
+        cols = ["city", "listing_id", *listing_columns]
+        return self._availability.join(self._listing_rows.select(*cols), ["city", "listing_id"])
+
     @property
     def days(self) -> DataFrame:
         """Deduplicated, typed calendar days with a valid date (any listing)."""

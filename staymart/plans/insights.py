@@ -65,7 +65,7 @@ def _occupancy(group: list[str], days: DataFrame) -> DataFrame:
 def _occupancy_by_listing_attribute(model: CleanModel, period: dict, attributes: list[str]) -> DataFrame:
     """Occupancy per (city, attributes, period): days are counted per listing and period first."""
     per_listing = (
-        model.days.withColumns(period)
+        model.availability.withColumns(period)
         .groupBy("city", "listing_id", *period.keys())
         .agg(F.count(F.lit(1)).alias("n"), count_where(F.col("available") == 0).alias("u"))
     )
@@ -90,7 +90,7 @@ def occupancy_seasonal(model: CleanModel) -> DataFrame:
 
 
 def _days_per_listing(model: CleanModel) -> DataFrame:
-    return model.days.groupBy("city", "listing_id").agg(
+    return model.availability.groupBy("city", "listing_id").agg(
         F.count(F.lit(1)).alias("days"), count_where(F.col("available") == 0).alias("unavailable_days")
     )
 
@@ -206,9 +206,14 @@ def _listing_days(model: CleanModel, *columns: str) -> DataFrame:
     return model.days_with(*columns)
 
 
+def _listing_availability(model: CleanModel) -> DataFrame:
+    """Clean listing-days with their availability only, for listings that reach the clean table."""
+    return model.availability_with()
+
+
 def listing_calendar_coverage(model: CleanModel) -> DataFrame:
     """Per listing: first and last day, days present and days missing in between."""
-    days = _listing_days(model)
+    days = _listing_availability(model)
     return days.groupBy("city", "listing_id").agg(
         F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count(F.lit(1)).alias("days_present")
     ).withColumn(
@@ -222,7 +227,7 @@ def _runs(model: CleanModel) -> DataFrame:
     Gaps and islands: within a listing and availability state, a day minus its
     position in date order is constant exactly along a run of consecutive days.
     """
-    days = _listing_days(model)
+    days = _listing_availability(model)
     position = Window.partitionBy("city", "listing_id", "available").orderBy("date")
     islands = days.withColumn("island", F.date_sub(F.col("date"), F.row_number().over(position)))
     return islands.groupBy("city", "listing_id", "available", "island").agg(
@@ -260,7 +265,7 @@ def price_change_events(model: CleanModel) -> DataFrame:
 
 def rolling_occupancy_30d(model: CleanModel) -> DataFrame:
     """For every clean listing-day: occupancy over the trailing 30 calendar days present."""
-    days = _listing_days(model).withColumn("day_no", F.unix_date("date"))
+    days = _listing_availability(model).withColumn("day_no", F.unix_date("date"))
     window = Window.partitionBy("city", "listing_id").orderBy("day_no").rangeBetween(-29, 0)
     return days.select(
         "city", "listing_id", "date",
