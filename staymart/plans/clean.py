@@ -130,7 +130,6 @@ class CleanModel:
             parse.integer("minimum_nights").alias("minimum_nights"),
             parse.integer("maximum_nights").alias("maximum_nights"),
         ).where(F.col("date").isNotNull())
-        self._day_keys = typed_days.select("city", "listing_id").distinct()
         self._availability = (
             calendar.select(
                 "city",
@@ -143,6 +142,10 @@ class CleanModel:
             .agg(F.min("available").alias("available"))
             .select("city", parse.big_integer("listing_key").alias("listing_id"), "date", "available")
         )
+        self._per_listing = self._availability.groupBy("city", "listing_id").agg(
+            F.count(F.lit(1)).alias("days"),
+            F.count(F.when(F.col("available") == 0, 1)).alias("unavailable_days"),
+        )
         self._days = first_per_key(
             typed_days,
             ["city", "listing_key", "date"],
@@ -176,10 +179,19 @@ class CleanModel:
         """Deduplicated, typed calendar days with a valid date (any listing)."""
         return self._days
 
+    def listings_with_days(self) -> DataFrame:
+        """Listing-level rows of listings with at least one clean day, with ``days`` and
+        ``unavailable_days`` counted over those days.
+
+        Days are counted per listing before the join, so only one row per
+        listing meets the listing attributes.
+        """
+        return self._listing_rows.join(self._per_listing, ["city", "listing_id"])
+
     @property
     def listings(self) -> DataFrame:
         """Listing-level rows of listings with at least one clean day."""
-        return self._listing_rows.join(self._day_keys, ["city", "listing_id"], "left_semi")
+        return self.listings_with_days().drop("days", "unavailable_days")
 
     def days_with(self, *listing_columns: str) -> DataFrame:
         """Clean days joined to the chosen listing-level columns."""

@@ -89,15 +89,9 @@ def occupancy_seasonal(model: CleanModel) -> DataFrame:
     )
 
 
-def _days_per_listing(model: CleanModel) -> DataFrame:
-    return model.availability.groupBy("city", "listing_id").agg(
-        F.count(F.lit(1)).alias("days"), count_where(F.col("available") == 0).alias("unavailable_days")
-    )
-
-
 def host_performance(model: CleanModel) -> DataFrame:
     """Per host: listings, reviews, mean rating, occupancy and superhost status."""
-    listings = model.listings.join(_days_per_listing(model), ["city", "listing_id"])
+    listings = model.listings_with_days()
     return listings.groupBy("host_id").agg(
         F.count(F.lit(1)).alias("listings"),
         F.sum(F.coalesce(F.col("number_of_reviews"), F.lit(0))).cast("bigint").alias("total_reviews"),
@@ -174,20 +168,16 @@ def spatial_distribution(model: CleanModel) -> DataFrame:
 
 def city_kpis(model: CleanModel) -> DataFrame:
     """One headline row per city."""
-    listing_side = model.listings.groupBy("city").agg(
+    per_city = model.listings_with_days().groupBy("city").agg(
         F.count(F.lit(1)).alias("listings"),
         F.count_distinct("host_id").alias("hosts"),
         F.median(F.col("price").cast("double")).alias("median_price"),
         mean_double("price").alias("mean_price"),
         mean_double("review_scores_rating").alias("mean_rating"),
+        F.sum("days").alias("listing_days"),
+        F.sum("unavailable_days").alias("unavailable"),
     )
-    day_side = (
-        _days_per_listing(model)
-        .join(model.listings.select("city", "listing_id"), ["city", "listing_id"], "left_semi")
-        .groupBy("city")
-        .agg(F.sum("days").alias("listing_days"), F.sum("unavailable_days").alias("unavailable"))
-    )
-    return listing_side.join(day_side, "city").select(
+    return per_city.select(
         "city", "listings", "hosts", "listing_days",
         safe_ratio(F.col("unavailable"), F.col("listing_days")).alias("occupancy"),
         "median_price", "mean_price", "mean_rating",
@@ -352,7 +342,7 @@ def seasonal_price_index(model: CleanModel) -> DataFrame:
 
 def superhost_comparison(model: CleanModel) -> DataFrame:
     """Per city: superhost listings against the others on rating, price and occupancy."""
-    listings = model.listings.join(_days_per_listing(model), ["city", "listing_id"])
+    listings = model.listings_with_days()
     return listings.groupBy("city", F.col("host_is_superhost").alias("superhost")).agg(
         F.count(F.lit(1)).alias("listings"),
         mean_double("review_scores_rating").alias("mean_rating"),
