@@ -9,12 +9,12 @@ Point in polygon
     around their latitude, so the work grows with points times edges per band.
 
 Nearest neighbours
-    Points are filed in square grid cells. Each point first looks at the 3x3
-    block of cells around its own; it is done when it has found k neighbours
-    all closer than anything outside the block can be. Points that are not
-    done look again at a block twice as wide, and so on, until the block
-    covers their whole group. The answer is exact; the block only bounds
-    where candidates come from.
+    Distinct locations are filed in square grid cells. Each location first
+    looks at the 3x3 block of cells around its own; it is done when it has
+    found enough candidates all closer than anything outside the block can
+    be. Locations that are not done look again at a block twice as wide, and
+    so on, until the block covers their whole group. The answer is exact; the
+    block only bounds where candidates come from.
 """
 
 from __future__ import annotations
@@ -29,7 +29,6 @@ from staymart.operators.relational import bounded_broadcast
 from staymart.storage import cut_lineage
 
 EARTH_RADIUS_KM = 6371.0088
-KM_PER_DEGREE = EARTH_RADIUS_KM * math.pi / 180.0
 
 
 def polygon_edges(features: DataFrame, band: float, keep: list[str]) -> DataFrame:
@@ -123,42 +122,59 @@ def nearest_neighbours(
     """The k nearest other points of the same group, by distance then key.
 
     Returns (group..., key, rank, neighbour key, distance_km, carried columns
-    of the neighbour). Exact: a point is settled only once nothing outside
-    its searched block can be nearer than its k-th neighbour, or once the
-    block covers its whole group.
+    of the neighbour). Exact: a search is settled only once nothing outside
+    its block can be nearer than its (k+1)-th candidate, or once the block
+    covers the whole group.
+
+    The search runs per distinct location ("spot"), not per point. Points on
+    one spot are equally far from anything, and ties go to the smaller key,
+    so only the k+1 smallest keys of a spot can ever be somebody's neighbour;
+    each spot offers just those as candidates. A spot's k+1 nearest
+    candidates (its own members included) are then handed to every point on
+    it, which drops itself and keeps k. Many listings on one spot therefore
+    cost work linear in their number, not quadratic.
     """
     carry = carry or []
     pts = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(
-        *group, key, F.col(lat).alias("lat"), F.col(lon).alias("lon"), *carry,
-        F.floor(F.col(lat) / cell).cast("bigint").alias("cy"),
-        F.floor(F.col(lon) / cell).cast("bigint").alias("cx"),
+        *group, key, F.col(lat).alias("lat"), F.col(lon).alias("lon"), *carry
     )
-    extent = pts.groupBy(*group).agg(
+    spot = [*group, "lat", "lon"]
+    with_cells = [
+        F.floor(F.col("lat") / cell).cast("bigint").alias("cy"),
+        F.floor(F.col("lon") / cell).cast("bigint").alias("cx"),
+    ]
+    members = (
+        pts.withColumn("_member", F.row_number().over(Window.partitionBy(*spot).orderBy(F.col(key).asc())))
+        .where(F.col("_member") <= k + 1)
+        .drop("_member")
+    )
+    spots = pts.select(*spot).distinct().select("*", *with_cells)
+    extent = spots.groupBy(*group).agg(
         F.min("cy").alias("min_cy"), F.max("cy").alias("max_cy"), F.min("cx").alias("min_cx"), F.max("cx").alias("max_cx")
     )
-    targets = pts.select(*group, key, "lat", "lon", "cy", "cx")
-    candidates_side = pts.select(
+    candidates_side = members.select(
         *group, F.col(key).alias("n_key"), F.col("lat").alias("n_lat"), F.col("lon").alias("n_lon"),
-        *[F.col(c).alias(f"n_{c}") for c in carry], F.col("cy").alias("n_cy"), F.col("cx").alias("n_cx"),
+        *[F.col(c).alias(f"n_{c}") for c in carry],
+        F.floor(F.col("lat") / cell).cast("bigint").alias("n_cy"),
+        F.floor(F.col("lon") / cell).cast("bigint").alias("n_cx"),
     )
+    wanted = k + 1
     settled_parts = []
-    pending = targets
+    pending = spots
     r = 1
     while True:
         offsets = F.sequence(F.lit(-r), F.lit(r))
-        probes = pending.select(
-            "*", F.explode(offsets).alias("dy")
-        ).select("*", F.explode(offsets).alias("dx")).select(
-            *group, key, "lat", "lon", "cy", "cx", (F.col("cy") + F.col("dy")).alias("n_cy"),
-            (F.col("cx") + F.col("dx")).alias("n_cx"),
+        probes = pending.select("*", F.explode(offsets).alias("dy")).select("*", F.explode(offsets).alias("dx")).select(
+            *spot, "cy", "cx", (F.col("cy") + F.col("dy")).alias("n_cy"), (F.col("cx") + F.col("dx")).alias("n_cx"),
+        )
+        pairs = probes.join(candidates_side, [*group, "n_cy", "n_cx"]).withColumn(
+            "distance_km", haversine_km(F.col("lat"), F.col("lon"), F.col("n_lat"), F.col("n_lon"))
         )
-        pairs = probes.join(candidates_side, [*group, "n_cy", "n_cx"]).where(F.col("n_key") != F.col(key))
-        pairs = pairs.withColumn("distance_km", haversine_km(F.col("lat"), F.col("lon"), F.col("n_lat"), F.col("n_lon")))
-        order = Window.partitionBy(*group, key).orderBy(F.col("distance_km").asc(), F.col("n_key").asc())
-        best = pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-        kth = best.groupBy(*group, key).agg(F.count(F.lit(1)).alias("found"), F.max("distance_km").alias("kth"))
+        order = Window.partitionBy(*spot).orderBy(F.col("distance_km").asc(), F.col("n_key").asc())
+        best = pairs.withColumn("spot_rank", F.row_number().over(order)).where(F.col("spot_rank") <= wanted)
+        kth = best.groupBy(*spot).agg(F.count(F.lit(1)).alias("found"), F.max("distance_km").alias("kth"))
         status = (
-            pending.join(kth, [*group, key], "left")
+            pending.join(kth, spot, "left")
             .join(extent, group)
             .withColumn("bound", _outside_bound_km(F.col("lat"), F.col("lon"), F.col("cy"), F.col("cx"), r, cell))
             .withColumn(
@@ -168,21 +184,25 @@ def nearest_neighbours(
             )
             .withColumn(
                 "done",
-                F.col("covers") | ((F.coalesce(F.col("found"), F.lit(0)) >= k) & (F.col("kth") < F.col("bound"))),
+                F.col("covers") | ((F.coalesce(F.col("found"), F.lit(0)) >= wanted) & (F.col("kth") < F.col("bound"))),
             )
-            .select(*group, key, "lat", "lon", "cy", "cx", "done")
+            .select(*spot, "cy", "cx", "done")
         )
         status = cut_lineage(status)
-        done_keys = status.where("done").select(*group, key)
-        settled_parts.append(best.join(done_keys, [*group, key], "left_semi"))
+        settled_parts.append(best.join(status.where("done").select(*spot), spot, "left_semi"))
         pending = status.where(~F.col("done")).drop("done")
         if pending.limit(1).count() == 0:
             break
         r *= 2
-    out = settled_parts[0]
+    per_spot = settled_parts[0]
     for part in settled_parts[1:]:
-        out = out.unionByName(part)
-    return out.select(
+        per_spot = per_spot.unionByName(part)
+    per_spot = per_spot.select(*spot, "spot_rank", "n_key", "distance_km", *[f"n_{c}" for c in carry])
+    handed = pts.select(*spot, key).join(per_spot, spot).where(F.col("n_key") != F.col(key))
+    ranked = handed.withColumn(
+        "rank", F.row_number().over(Window.partitionBy(*group, key).orderBy(F.col("spot_rank").asc()))
+    ).where(F.col("rank") <= k)
+    return ranked.select(
         *group, key, F.col("rank").cast("int").alias("rank"), F.col("n_key").alias("neighbour_key"),
         "distance_km", *[F.col(f"n_{c}") for c in carry],
     )
