@@ -114,7 +114,9 @@ def normalize_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def clean_listing_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the clean listing-day table partitioned by city; return it."""
-    table = _clean(spark, source_dir).table()
+    # Clustered by listing and day inside each city, so files compress the
+    # repeated listing columns and their statistics prune date ranges.
+    table = _clean(spark, source_dir).table().sortWithinPartitions("city", "listing_id", "date")
     path = f"{storage.run_folder(spark, 'clean')}/clean_listing_days"
     files.overwrite_table(table, path, partition_by=["city"])
     return spark.read.parquet(path).select(*clean.CLEAN_COLUMNS)
