@@ -365,8 +365,9 @@ def listing_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def host_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store the host history dimension; return it."""
-    return _stored(spark, history.host_history(RawTables(spark, source_dir).listings), "dim_host_history")
+    """Merge the listings' scrapes into a stored host history dimension; return its versions."""
+    root = storage.run_folder(spark, "host_history")
+    return history.merge_host_history(spark, root, RawTables(spark, source_dir).listings)
 
 
 def dim_host_current(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -65,12 +66,13 @@ def listing_change_log(listings: DataFrame) -> DataFrame:
     )
 
 
-def host_history(listings: DataFrame) -> DataFrame:
-    """Slowly changing host dimension: attribute versions with their validity periods.
+HOST_TUPLE = ["host_name", "host_is_superhost", "host_response_time"]
 
-    Per host and scrape date the observed tuple is the most frequent among that
-    day's rows (ties to the smallest tuple); consecutive dates with the same
-    tuple form one version.
+
+def observed_host_days(listings: DataFrame) -> DataFrame:
+    """Per host and scrape day: the most frequent attribute tuple of that day's rows.
+
+    Ties go to the smallest tuple in text order, NULL first.
     """
     rows = listings.where(F.col("host_id").isNotNull()).select(
         parse.big_integer("host_id").alias("host_id"),
@@ -79,26 +81,71 @@ def host_history(listings: DataFrame) -> DataFrame:
         "host_response_time",
         parse.strict_date("last_scraped").alias("day"),
     ).where(F.col("day").isNotNull() & F.col("host_id").isNotNull())
-    tuple_cols = ["host_name", "host_is_superhost", "host_response_time"]
-    counted = rows.groupBy("host_id", "day", *tuple_cols).agg(F.count(F.lit(1)).alias("n"))
-    observed = first_per_key(
-        counted,
-        ["host_id", "day"],
-        [F.col("n").desc(), *[F.col(c).asc_nulls_first() for c in tuple_cols]],
-    )
+    counted = rows.groupBy("host_id", "day", *HOST_TUPLE).agg(F.count(F.lit(1)).alias("n"))
+    return first_per_key(
+        counted, ["host_id", "day"], [F.col("n").desc(), *[F.col(c).asc_nulls_first() for c in HOST_TUPLE]]
+    ).select("host_id", "day", *HOST_TUPLE)
+
+
+def host_versions(observed: DataFrame) -> DataFrame:
+    """Versions from observed days: consecutive days with one tuple form one version."""
     order = Window.partitionBy("host_id").orderBy("day")
-    prev = F.struct(*[F.lag(c).over(order) for c in tuple_cols])
-    this = F.struct(*[F.col(c) for c in tuple_cols])
+    prev = F.struct(*[F.lag(c).over(order) for c in HOST_TUPLE])
+    this = F.struct(*[F.col(c) for c in HOST_TUPLE])
     starts = observed.withColumn("_starts", F.lag("day").over(order).isNull() | ~this.eqNullSafe(prev)).where(
         "_starts"
     )
     return starts.select(
-        "host_id", *tuple_cols,
+        "host_id", *HOST_TUPLE,
         F.col("day").alias("valid_from"),
         F.lead("day").over(order).alias("valid_to"),
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
+def host_history(listings: DataFrame) -> DataFrame:
+    """Slowly changing host dimension: attribute versions with their validity periods.
+
+    Per host and scrape date the observed tuple is the most frequent among that
+    day's rows (ties to the smallest tuple); consecutive dates with the same
+    tuple form one version.
+    """
+    return host_versions(observed_host_days(listings))
+
+
+def merge_host_history(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
+    """Merge a batch of listings rows into the stored host history under ``root``; return the versions.
+
+    The durable state is the observed tuple per (host, scrape day). A batch's
+    days replace the stored observations of the same days (so replaying a
+    batch changes nothing) and every other day is kept; the versions are then
+    derived again from the merged observations. A scrape day is expected to
+    arrive within one batch. Each merge writes a new version folder and names
+    it in ``root/current`` only once it is complete, so the stored dimension
+    is never overwritten while it is read.
+    """
+    fresh = observed_host_days(batch)
+    current = _current_version(spark, root)
+    if current is None:
+        merged = fresh
+    else:
+        stored = spark.read.parquet(f"{root}/{current}/observed")
+        merged = stored.join(fresh.select("host_id", "day"), ["host_id", "day"], "left_anti").unionByName(fresh)
+    version = uuid.uuid4().hex[:12]
+    merged.write.mode("errorifexists").parquet(f"{root}/{version}/observed")
+    observed = spark.read.parquet(f"{root}/{version}/observed")
+    host_versions(observed).write.mode("errorifexists").parquet(f"{root}/{version}/versions")
+    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").text(f"{root}/current")
+    return spark.read.parquet(f"{root}/{version}/versions")
+
+
+def _current_version(spark: SparkSession, root: str) -> str | None:
+    try:
+        rows = spark.read.text(f"{root}/current").collect()
+    except AnalysisException:
+        return None
+    return rows[0].value if rows else None
+
+
 def dim_host_current(listings: DataFrame) -> DataFrame:
     """One row per host from its latest scraped row; a unique key, unlike the host dimension."""
     hosted = listings.where(F.col("host_id").isNotNull())

@@ -118,3 +118,17 @@ def test_host_history_versions(spark):
 def test_revenue_is_exact_decimal(spark, sf001):
     rows = jobs.revenue_estimate(spark, sf001).limit(5).collect()
     assert all(isinstance(r.revenue, Decimal) for r in rows)
+
+
+def test_host_history_merged_by_scrape_day_equals_one_shot(spark, sf001):
+    from staymart.sources.tables import RawTables
+
+    listings = RawTables(spark, sf001).listings
+    root = os.path.join(spark.conf.get("spark.checkpoint.dir"), f"host-history-{uuid.uuid4().hex[:8]}")
+    days = sorted(r.last_scraped for r in listings.select("last_scraped").distinct().collect())
+    state = None
+    for day in days[::-1]:
+        state = history.merge_host_history(spark, root, listings.where(listings.last_scraped == day))
+    state = history.merge_host_history(spark, root, listings.where(listings.last_scraped == days[0]))
+    want = history.host_history(listings)
+    assert state.exceptAll(want).count() == 0 and want.exceptAll(state).count() == 0
