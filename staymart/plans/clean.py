@@ -179,6 +179,15 @@ class CleanModel:
         """Deduplicated, typed calendar days with a valid date (any listing)."""
         return self._days
 
+    @property
+    def listing_rows(self) -> DataFrame:
+        """Listing-level rows eligible for the clean table (a host and a boundary), with or without days.
+
+        Inner-join day-level rows to these; the join itself keeps only
+        listings that have clean days.
+        """
+        return self._listing_rows
+
     def listings_with_days(self) -> DataFrame:
         """Listing-level rows of listings with at least one clean day, with ``days`` and
         ``unavailable_days`` counted over those days.

@@ -22,27 +22,53 @@ from staymart.plans.clean import CleanModel
 PRICE = "decimal(12,2)"
 
 
-def _effective_days(model: CleanModel) -> DataFrame:
-    """Clean days with the day's effective price (adjusted, else the listing's)."""
-    days = model.days_with("neighbourhood", "room_type", "price")
-    return days.withColumn("effective_price", parse.effective_price("adjusted_price", "price"))
+def _price_parts(model: CleanModel, period: dict, attributes: list[str]) -> DataFrame:
+    """Per listing and period: day counts and effective-price sums, minima and maxima.
+
+    A day's effective price is its adjusted price, else the listing's price.
+    Days are first reduced per listing and period over their adjusted prices;
+    the listing's price then stands in for the days without one. The result
+    equals aggregating the effective price day by day, but only one row per
+    listing and period meets the listing attributes.
+    """
+    adj = F.col("adjusted_price")
+    per = (
+        model.days.withColumns(period)
+        .groupBy("city", "listing_id", *period.keys())
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count(adj).alias("n_adj"),
+            F.sum(adj).alias("s_adj"),
+            F.min(adj).alias("lo_adj"),
+            F.max(adj).alias("hi_adj"),
+        )
+    )
+    joined = per.join(model.listing_rows.select("city", "listing_id", "price", *attributes), ["city", "listing_id"])
+    fill = F.col("n") - F.col("n_adj")
+    listed = F.when((fill > 0) & F.col("price").isNotNull(), F.col("price"))
+    return joined.select(
+        "city", "listing_id", *attributes, *period.keys(), "n",
+        (F.col("n_adj") + F.when(listed.isNotNull(), fill).otherwise(0)).alias("priced"),
+        (F.coalesce(F.col("s_adj"), F.lit(0)) + F.coalesce(listed * fill, F.lit(0))).alias("s"),
+        F.least(F.col("lo_adj"), listed).alias("lo"),
+        F.greatest(F.col("hi_adj"), listed).alias("hi"),
+    )
 
 
-def _price_stats(group: list[str], days: DataFrame) -> DataFrame:
-    p = F.col("effective_price")
-    return days.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("days"),
-        F.count(p).alias("priced_days"),
-        F.min(p).cast(PRICE).alias("min_price"),
-        mean_double(p).alias("mean_price"),
-        F.max(p).cast(PRICE).alias("max_price"),
+def _price_stats(group: list[str], parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*group).agg(
+        F.sum("n").alias("days"),
+        F.sum("priced").alias("priced_days"),
+        F.min("lo").cast(PRICE).alias("min_price"),
+        safe_ratio(F.sum("s"), F.sum("priced")).alias("mean_price"),
+        F.max("hi").cast(PRICE).alias("max_price"),
     )
 
 
 def price_trend_monthly(model: CleanModel) -> DataFrame:
     """Per city, neighbourhood and month: day counts and min/mean/max price, with the month-on-month change."""
-    days = _effective_days(model).withColumns({"year": F.year("date"), "month": F.month("date")})
-    stats = _price_stats(["city", "neighbourhood", "year", "month"], days)
+    parts = _price_parts(model, {"year": F.year("date"), "month": F.month("date")}, ["neighbourhood"])
+    stats = _price_stats(["city", "neighbourhood", "year", "month"], parts)
     previous = Window.partitionBy("city", "neighbourhood").orderBy("year", "month")
     return stats.withColumn("change", F.col("mean_price") - F.lag("mean_price").over(previous)).select(
         "city", "neighbourhood", "year", "month", "days", "priced_days", "min_price", "mean_price", "max_price", "change"
@@ -51,8 +77,8 @@ def price_trend_monthly(model: CleanModel) -> DataFrame:
 
 def price_trend_seasonal(model: CleanModel) -> DataFrame:
     """Per city, neighbourhood and season (all years together): day counts and min/mean/max price."""
-    days = _effective_days(model).withColumn("season", dates.season("date"))
-    return _price_stats(["city", "neighbourhood", "season"], days)
+    parts = _price_parts(model, {"season": dates.season("date")}, ["neighbourhood"])
+    return _price_stats(["city", "neighbourhood", "season"], parts)
 
 
 def _occupancy(group: list[str], days: DataFrame) -> DataFrame:
@@ -266,11 +292,11 @@ def rolling_occupancy_30d(model: CleanModel) -> DataFrame:
 
 def weekend_premium(model: CleanModel) -> DataFrame:
     """Per city and room type: mean price on Friday and Saturday nights against other nights."""
-    days = _effective_days(model).withColumn("weekend", dates.is_friday_or_saturday("date"))
-    p = F.col("effective_price")
-    out = days.groupBy("city", "room_type").agg(
-        mean_double(F.when(F.col("weekend"), p)).alias("weekend_price"),
-        mean_double(F.when(~F.col("weekend"), p)).alias("weekday_price"),
+    parts = _price_parts(model, {"weekend": dates.is_friday_or_saturday("date")}, ["room_type"])
+    weekend, weekday = F.col("weekend"), ~F.col("weekend")
+    out = parts.groupBy("city", "room_type").agg(
+        safe_ratio(F.sum(F.when(weekend, F.col("s"))), F.sum(F.when(weekend, F.col("priced")))).alias("weekend_price"),
+        safe_ratio(F.sum(F.when(weekday, F.col("s"))), F.sum(F.when(weekday, F.col("priced")))).alias("weekday_price"),
     )
     return out.withColumn("premium", F.try_divide(F.col("weekend_price"), F.col("weekday_price")) - 1)
 
@@ -324,13 +350,9 @@ def stay_length_policy(model: CleanModel) -> DataFrame:
 
 def seasonal_price_index(model: CleanModel) -> DataFrame:
     """Per city and month: mean price relative to the city's mean over all its priced days."""
-    days = (
-        model.days_with("price")
-        .withColumn("p", parse.effective_price("adjusted_price", "price"))
-        .where(F.col("p").isNotNull())
-    )
-    per = days.groupBy("city", F.year("date").alias("year"), F.month("date").alias("month")).agg(
-        F.sum("p").alias("s"), F.count(F.lit(1)).alias("n")
+    parts = _price_parts(model, {"year": F.year("date"), "month": F.month("date")}, [])
+    per = parts.groupBy("city", "year", "month").agg(F.sum("s").alias("s"), F.sum("priced").alias("n")).where(
+        F.col("n") > 0
     )
     city = Window.partitionBy("city")
     return per.select(
