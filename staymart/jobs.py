@@ -357,7 +357,8 @@ def shared_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def upsert_listings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the listings scrapes into a stored current-state table; return it."""
     root = storage.run_folder(spark, "listings_current")
-    return history.merge_latest(spark, "listings_current", RawTables(spark, source_dir).listings, root)
+    table = f"listings_current_{root.rsplit('-', 1)[-1]}"
+    return history.merge_latest(spark, table, RawTables(spark, source_dir).listings, root)
 
 
 def listing_change_log(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -25,20 +25,45 @@ def merge_latest(spark: SparkSession, table: str, batch: DataFrame, root: str) -
     """Merge a batch of listing rows into the stored current-state table ``table``.
 
     A newer row replaces the stored one, an equal or older one is ignored, and
-    keys absent from the batch stay. The merged state is written to a new
-    location under ``root`` and the catalog entry moved to it, so the stored
-    table is never overwritten while it is read. Merging the same batch again
+    keys absent from the batch stay. The table is partitioned by city and only
+    the cities present in the batch are touched: their stored rows (a pruned
+    read) and the batch are reduced to the latest row per key, written to new
+    folders under ``root``, and only then are those partitions pointed at the
+    new folders. Stored files are never overwritten while they are read, other
+    cities are neither read nor rewritten, and merging the same batch again
     leaves the same state.
     """
     columns = batch.columns
-    if spark.catalog.tableExists(table):
-        state = spark.table(table).select(*columns).unionByName(batch)
-    else:
-        state = batch
-    merged = current_listings(state)
     location = f"{root.rstrip('/')}/{table}-{uuid.uuid4().hex[:12]}"
-    merged.write.mode("errorifexists").parquet(location)
-    return files.repoint_table(spark, table, location).select(*columns)
+    if not spark.catalog.tableExists(table):
+        current_listings(batch).write.mode("errorifexists").partitionBy("city").option("path", location).saveAsTable(
+            table
+        )
+        return spark.table(table).select(*columns)
+    cities = [r.city for r in batch.select("city").distinct().collect()]
+    touched = spark.table(table).where(F.col("city").isin(*cities)).select(*columns)
+    merged = current_listings(touched.unionByName(batch))
+    merged.write.mode("errorifexists").partitionBy("city").parquet(location)
+    existing = {tuple(r)[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    for city in cities:
+        spec = f"city='{_sql_text(city)}'"
+        folder = f"{location}/city={_partition_dir(city)}"
+        if f"city={_partition_dir(city)}" in existing:
+            spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION '{_sql_text(folder)}'")
+        else:
+            spark.sql(f"ALTER TABLE {table} ADD PARTITION ({spec}) LOCATION '{_sql_text(folder)}'")
+    spark.catalog.refreshTable(table)
+    return spark.table(table).select(*columns)
+
+
+def _sql_text(value: str) -> str:
+    return value.replace("\\", "\\\\").replace("'", "\\'")
+
+
+def _partition_dir(value: str) -> str:
+    """A partition value as Spark escapes it in folder names."""
+    special = set('"#%\'*/:=?\\\x7f{[]^')
+    return "".join(f"%{ord(ch):02X}" if ch in special or ord(ch) < 0x20 else ch for ch in value)
 
 
 def listing_change_log(listings: DataFrame) -> DataFrame:
