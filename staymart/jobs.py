@@ -19,6 +19,11 @@ from staymart.sources import files
 from staymart.sources.tables import RawTables
 
 
+# Silver repeats each listing's long texts on every one of its days, so its
+# files are capped by rows to keep every reader task's share small.
+SILVER_ROWS_PER_FILE = 20_000
+
+
 def _parts(spark: SparkSession, source_dir: str) -> gold.SilverParts:
     raw = RawTables(spark, source_dir)
     return gold.SilverParts(raw.listings, raw.calendar, raw.shapes)
@@ -37,7 +42,7 @@ def build_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = RawTables(spark, source_dir)
     table = silver.build_silver(raw.listings, raw.calendar, silver.build_boundaries(raw.shapes))
     path = f"{storage.run_folder(spark, 'silver')}/silver"
-    files.overwrite_table(table, path, partition_by=["city"])
+    files.overwrite_table(table, path, partition_by=["city"], max_records_per_file=SILVER_ROWS_PER_FILE)
     return spark.read.parquet(path).select(*silver.silver_columns())
 
 

@@ -87,13 +87,21 @@ def write_parquet(frames: Mapping[str, DataFrame], root: str, partition_by: Sequ
 
 
 def overwrite_table(
-    df: DataFrame, path: str, partition_by: Sequence[str] = (), format: str = "parquet"
+    df: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    format: str = "parquet",
+    max_records_per_file: int | None = None,
 ) -> None:
     """Replace the data and the schema stored at a path.
 
     With Delta, pass ``format="delta"``; ``overwriteSchema`` is set for it.
+    ``max_records_per_file`` caps file size for wide tables, so that no reader
+    task gets one huge file.
     """
     writer = df.write.format(format).mode("overwrite")
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", max_records_per_file)
     if format == "delta":
         writer = writer.option("overwriteSchema", "true")
     if partition_by:
