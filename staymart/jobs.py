@@ -396,3 +396,7 @@ def superhost_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
 def occupancy_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     model = _clean(spark, source_dir)
     return models.occupancy_forecast(models.daily_occupancy(model.days, model.listings))
+
+
+def price_vs_comparables(spark: SparkSession, source_dir: str) -> DataFrame:
+    return geo.price_vs_comparables(_listing_level(spark, source_dir))

@@ -69,3 +69,27 @@ def nearest_comparables(listings: DataFrame, k: int = 5) -> DataFrame:
         "city", "id", "rank", F.col("neighbour_key").alias("neighbour_id"), "distance_km",
         F.col("n_price").alias("neighbour_price"),
     )
+
+
+def price_vs_comparables(listings: DataFrame, k: int = 5) -> DataFrame:
+    """Each listing's price against the mean price of its k nearest comparables.
+
+    Comparables are as in :func:`nearest_comparables`; only priced neighbours
+    count towards the mean. ``price_ratio`` is price / comparable mean (NULL
+    when either is missing), a quick view of listings priced above or below
+    their immediate market.
+    """
+    near = nearest_comparables(listings, k)
+    per = near.groupBy("city", "id").agg(
+        F.count(F.lit(1)).alias("comparables"),
+        F.count("neighbour_price").alias("priced_comparables"),
+        F.try_divide(F.sum("neighbour_price").cast("double"), F.count("neighbour_price")).alias("comparable_mean_price"),
+        F.avg("distance_km").alias("mean_distance_km"),
+    )
+    priced = listings.select("city", "id", "room_type", "price")
+    return priced.join(per, ["city", "id"]).withColumn(
+        "price_ratio", F.try_divide(F.col("price").cast("double"), F.col("comparable_mean_price"))
+    ).select(
+        "city", "id", "room_type", "price", "comparables", "priced_comparables", "comparable_mean_price",
+        "mean_distance_km", "price_ratio",
+    )

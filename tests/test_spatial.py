@@ -96,3 +96,21 @@ def test_nearest_neighbours_equal_brute_force(spark):
     for key in want:
         assert got[key][0] == want[key][0], key
         assert abs(got[key][1] - want[key][1]) < 1e-6, key
+
+
+def test_price_vs_comparables_agrees_with_neighbours(spark, sf0001):
+    from staymart.jobs import _listing_level
+
+    listings = _listing_level(spark, sf0001)
+    near = geo.nearest_comparables(listings).collect()
+    got = {(r.city, r.id): r for r in geo.price_vs_comparables(listings).collect()}
+    prices = {}
+    for r in near:
+        prices.setdefault((r.city, r.id), []).append(r.neighbour_price)
+    assert got.keys() == prices.keys()
+    for key, values in prices.items():
+        priced = [float(v) for v in values if v is not None]
+        row = got[key]
+        assert row.comparables == len(values) and row.priced_comparables == len(priced)
+        if priced:
+            assert abs(row.comparable_mean_price - sum(priced) / len(priced)) < 1e-9
