@@ -75,9 +75,10 @@ def price_vs_comparables(listings: DataFrame, k: int = 5) -> DataFrame:
     """Each listing's price against the mean price of its k nearest comparables.
 
     Comparables are as in :func:`nearest_comparables`; only priced neighbours
-    count towards the mean. ``price_ratio`` is price / comparable mean (NULL
-    when either is missing), a quick view of listings priced above or below
-    their immediate market.
+    count towards the mean. Every listing appears; one without coordinates or
+    without a same-type neighbour has 0 comparables. ``price_ratio`` is
+    price / comparable mean (NULL when either is missing), a quick view of
+    listings priced above or below their immediate market.
     """
     near = nearest_comparables(listings, k)
     per = near.groupBy("city", "id").agg(
@@ -87,7 +88,9 @@ def price_vs_comparables(listings: DataFrame, k: int = 5) -> DataFrame:
         F.avg("distance_km").alias("mean_distance_km"),
     )
     priced = listings.select("city", "id", "room_type", "price")
-    return priced.join(per, ["city", "id"]).withColumn(
+    return priced.join(per, ["city", "id"], "left").withColumns(
+        {c: F.coalesce(F.col(c), F.lit(0)) for c in ("comparables", "priced_comparables")}
+    ).withColumn(
         "price_ratio", F.try_divide(F.col("price").cast("double"), F.col("comparable_mean_price"))
     ).select(
         "city", "id", "room_type", "price", "comparables", "priced_comparables", "comparable_mean_price",

@@ -107,7 +107,8 @@ def test_price_vs_comparables_agrees_with_neighbours(spark, sf0001):
     prices = {}
     for r in near:
         prices.setdefault((r.city, r.id), []).append(r.neighbour_price)
-    assert got.keys() == prices.keys()
+    assert got.keys() == {(r.city, r.id) for r in listings.select("city", "id").collect()}
+    assert all(got[key].comparables == 0 for key in got.keys() - prices.keys())
     for key, values in prices.items():
         priced = [float(v) for v in values if v is not None]
         row = got[key]
