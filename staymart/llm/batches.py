@@ -14,6 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
 CHUNK_CHARACTERS = 1 << 20
@@ -135,11 +136,12 @@ def map_texts(
     wide integers stay as they are; other columns are not read.
     """
     schema = StructType([docs.schema[c] for c in keep] + fields)
+    types = [to_arrow_type(f.dataType) for f in fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin, texts in chunks(batch.column(len(keep)).to_pylist()):
                 kept = [batch.column(i).slice(begin, len(texts)) for i in range(len(keep))]
-                yield pa.RecordBatch.from_arrays([*kept, *map(pa.array, work(texts))], names=schema.names)
+                yield pa.RecordBatch.from_arrays([*kept, *map(pa.array, work(texts), types)], names=schema.names)
 
     return docs.select(*(docs[c] for c in keep), docs[text].alias("_text")).mapInArrow(run, schema)

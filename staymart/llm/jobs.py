@@ -12,7 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staymart.llm import contamination, language, secret_scan, token_counts, toxicity
+from staymart.llm import (
+    contamination, language, language_model, licences, mixing, secret_scan, text_duplicates, token_counts, toxicity, vector_duplicates,
+)
 
 TOXIC_FROM = 0.7
 
@@ -26,6 +28,11 @@ def fold(doc_id: str, folds: int) -> Column:
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit(""))) % folds
 
 
+def vocabulary() -> list[bytes]:
+    """The byte-pair vocabulary in the folder that TOKENIZER_DIR names."""
+    return token_counts.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
 def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of two folds in three."""
     docs = read(spark, source_dir, "documents")
@@ -46,9 +53,8 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Words and vocabulary tokens of every document, for budgeting training
-    runs. The vocabulary is in the folder that TOKENIZER_DIR names."""
-    vocabulary = token_counts.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    return token_counts.count_tokens(read(spark, source_dir, "documents"), vocabulary, ["doc_id"])
+    runs."""
+    return token_counts.count_tokens(read(spark, source_dir, "documents"), vocabulary(), ["doc_id"])
 
 
 def secrets_in_documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -72,3 +78,39 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def embedding_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Links, group and keeper of every embedding, at a cosine of 0.95."""
+    return vector_duplicates.near_duplicates(read(spark, source_dir, "embeddings"))
+
+
+def document_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Class of near-duplicates of every document, and which one to keep."""
+    found = text_duplicates.near_duplicates(read(spark, source_dir, "documents"))
+    return found.select("doc_id", "class_id", "class_size", "kept")
+
+
+def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log-probability of every document, learned from nine folds in ten."""
+    docs = read(spark, source_dir, "documents")
+    known = docs.where(fold("doc_id", 10) != 0)
+    scored = language_model.score(docs, language_model.count_tokens(known), language_model.train(known, vocabulary()))
+    return scored.select("doc_id", (fold("doc_id", 10) == 0).alias("held_out"), *scored.columns[1:])
+
+
+def document_licences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licence notices in every document."""
+    return licences.find_licences(read(spark, source_dir, "documents"), ["doc_id"])
+
+
+def balanced_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which documents to keep for half of all tokens with sources, languages
+    and forms of text evened out."""
+    return mixing.mix(measured(read(spark, source_dir, "documents")), keep_share=0.5)
+
+
+def measured(docs: DataFrame) -> DataFrame:
+    """The columns that mixing needs, with the form of a text as its topic."""
+    text = F.col("text")
+    return docs.select("doc_id", "source", "lang", mixing.form_of(text).alias("topic"), mixing.tokens_of(text).alias("n_tokens"))

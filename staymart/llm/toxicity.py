@@ -253,8 +253,8 @@ def train(docs: DataFrame, labels: DataFrame, max_texts: int = 6000) -> Toxicity
     return fit(rows.column("text").to_pylist(), rows.column("toxic").to_numpy())
 
 
-def score(docs: DataFrame, model: ToxicityModel, keep: list[str], text: str = "text") -> DataFrame:
-    """Columns ``keep`` with the score, 0 to 1, of each row's whole text. A
+def score(docs: DataFrame, model: ToxicityModel, keep: list[str], text: str = "text", name: str = "score") -> DataFrame:
+    """Columns ``keep`` with the score (named ``name``), 0 to 1, of each row's whole text. A
     null, empty or wordless text gets the score of an empty window."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -265,4 +265,4 @@ def score(docs: DataFrame, model: ToxicityModel, keep: list[str], text: str = "t
         worst = np.maximum.reduceat(_window_logits(shared.value.weights, inputs, windows), bounds[:-1])
         return [_sigmoid(worst.astype(np.float64))]
 
-    return batches.map_texts(docs, keep, text, [StructField("score", DoubleType())], work)
+    return batches.map_texts(docs, keep, text, [StructField(name, DoubleType())], work)
