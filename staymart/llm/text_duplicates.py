@@ -7,9 +7,10 @@ on each of its components. Two texts agree on a component with a probability
 equal to their weighted Jaccard similarity, and a text's signature needs only
 the first few points of each run.
 
-Signatures are cut into bands. Texts that share a band are compared exactly,
-first with one text of each band, then, where a band still holds several
-groups, with each other, so that large groups of copies cost linear work.
+Signatures are cut into bands. Texts that share a band are compared exactly with
+one of them, the band's pivot. Those that turn out different get a pivot of
+their own, and so on until a round finds no more links, so that large groups of
+copies cost linear work.
 """
 
 from __future__ import annotations
@@ -17,11 +18,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
+from pyspark.sql.types import ArrayType, LongType, StructField
 
 from staymart import storage
 from staymart.llm import batches
@@ -31,9 +31,7 @@ SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 20, 4
 COMPONENTS = BANDS * BAND_ROWS
 SIMILARITY = 0.8
-LEAST_ESTIMATE = 0.6  # of a pair at the threshold, the estimate is lower with a probability under 1e-5
 PIVOT_MEMBERS = 256
-BLOCK_ROWS = 1000
 STEP = np.uint64(0x2545F4914F6CDD1D)
 OWNER_BITS, HASH_BITS = np.uint64(21), np.uint64(43)  # a chunk holds at most 2**20 texts, and one more
 
@@ -94,8 +92,7 @@ def _sketch(texts: list[str]) -> list:
     bands = np.arange(BANDS, dtype=np.uint64)
     for i in range(BAND_ROWS):
         bands = batches.mix(bands * batches.BASE + signature[:, i::BAND_ROWS])
-    short = (signature >> np.uint64(32)).astype("<u4")
-    return [[b if ok else None for b, ok in zip(bands.view(np.int64), some, strict=True)], [s.tobytes() if ok else None for s, ok in zip(short, some, strict=True)]]
+    return [[b if ok else None for b, ok in zip(bands.view(np.int64), some, strict=True)]]
 
 
 def _similarities(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -132,37 +129,16 @@ def _similarities(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(compare, "pivot binary, node binary, similarity double")
 
 
-def _open_pairs(bands: DataFrame, texts: DataFrame, groups: DataFrame, best_only: bool) -> DataFrame:
-    """Pairs (pivot, node) of texts in one band but different groups whose
-    signatures look alike; with ``best_only`` just the likeliest partner of
-    each text in each other group."""
-    named = bands.join(groups, "node", "left").select("band", "node", F.coalesce("component", "node").alias("group"))
-    mixed = named.groupBy("band").agg(F.min("group").alias("a"), F.max("group").alias("b"), F.ceil(F.count("*") / BLOCK_ROWS).alias("parts"))
-    mixed = mixed.where("a <> b").select("band", "parts")
-    rows = named.join(mixed, "band").join(texts.select("node", "signature"), "node")
-    own = F.pmod(F.xxhash64("node"), F.col("parts"))
-    rows = rows.withColumn("own", own).select("band", "node", "group", "signature", "own", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other"))
-    rows = rows.select("band", "node", "group", "signature", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-
-    def compare(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values("node", ignore_index=True)
-        left, right = part[part.own == part.i], part[part.own == part.j]
-        signature = {side: np.frombuffer(b"".join(rows.signature), "<u4").reshape(-1, COMPONENTS) for side, rows in (("l", left), ("r", right)) if len(rows)}
-        if len(signature) < 2:
-            return pd.DataFrame({"pivot": [], "node": []})
-        codes, _ = pd.factorize(part.group)
-        groups, right_groups = codes[left.index], codes[right.index]
-        nodes, right_nodes, found = left.node.to_numpy(), right.node.to_numpy(), []
-        for k in range(len(left)):
-            alike = (signature["r"] == signature["l"][k]).mean(axis=1)
-            at = np.flatnonzero((alike >= LEAST_ESTIMATE) & (right_groups != groups[k]))
-            if best_only and len(at):
-                at = at[np.argsort(-alike[at], kind="stable")]
-                at = at[np.unique(right_groups[at], return_index=True)[1]]
-            found += [(min(nodes[k], right_nodes[x]), max(nodes[k], right_nodes[x])) for x in at]
-        return pd.DataFrame(found, columns=["pivot", "node"])
-
-    return rows.groupBy("band", "i", "j").applyInPandas(compare, "pivot binary, node binary").distinct()
+def _with_pivots(bands: DataFrame) -> DataFrame:
+    """(band, node, pivot) for bands of several texts. The pivot is the text
+    that shares most bands with most others: among the copies of one text, the
+    text itself."""
+    sizes = bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    shared = bands.join(sizes, "band")
+    fame = shared.groupBy("node").agg(F.sum("size").alias("fame"))
+    shared = storage.cut_lineage(shared.join(fame, "node").select("band", "node", "fame"))
+    pivots = shared.groupBy("band").agg(F.max(F.struct("fame", "node")).alias("top")).select("band", F.col("top.node").alias("pivot"))
+    return shared.join(pivots, "band").select("band", "node", "pivot")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -178,28 +154,30 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     text = F.when(F.length("text") > 0, F.col("text"))
     keyed = docs.select("doc_id", F.unhex(F.md5(text)).alias("node"), text.alias("text"))
-    fields = [StructField("bands", ArrayType(LongType())), StructField("signature", BinaryType())]
+    fields = [StructField("bands", ArrayType(LongType()))]
     sketched = storage.cut_lineage(batches.map_texts(keyed, ["doc_id", "node"], "text", fields, _sketch))
     # Equal texts have equal sketches, so any of their rows will do.
     texts = sketched.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.min("signature").alias("signature"), F.min("bands").alias("bands")
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.min("bands").alias("bands")
     )
     texts = storage.cut_lineage(texts)
-    bands = texts.select("node", F.explode("bands").alias("band"))
-    pivots = bands.groupBy("band").agg(F.min("node").alias("pivot"), F.count("*").alias("n")).where("n > 1").select("band", "pivot")
-    bands = storage.cut_lineage(bands.join(pivots, "band"))
-    pairs = storage.cut_lineage(bands.where("node <> pivot").select("pivot", "node").distinct())
-    links = groups = None
-    for best_only in (True, False, None):
-        chosen = pairs.select(F.explode(F.array("pivot", "node")).alias("node")).distinct().join(texts.select("node", "doc_id"), "node")
-        needed = keyed.join(chosen, ["node", "doc_id"], "left_semi").select("node", "text")
-        alike = _similarities(pairs, needed).where(F.col("similarity") >= SIMILARITY).select(F.col("pivot").alias("a"), F.col("node").alias("b"))
-        links = storage.cut_lineage(alike if links is None else links.union(alike))
-        groups = components(links)
-        if best_only is None:
+    bands = storage.cut_lineage(_with_pivots(texts.select("node", F.explode("bands").alias("band"))))
+    chosen = bands.select("node").distinct().join(texts.select("node", "doc_id"), "node")
+    compared = storage.cut_lineage(keyed.join(chosen, ["node", "doc_id"], "left_semi").select("node", "text"))
+    links, groups = None, None
+    while True:
+        pairs = storage.cut_lineage(bands.where("node <> pivot").select("pivot", "node").distinct())
+        alike = _similarities(pairs, compared).where(F.col("similarity") >= SIMILARITY).select(F.col("pivot").alias("a"), F.col("node").alias("b"))
+        alike = storage.cut_lineage(alike)
+        if links is not None and alike.isEmpty():
             break
-        pairs = storage.cut_lineage(_open_pairs(bands.select("band", "node"), texts, groups, best_only))
-        if pairs.isEmpty():
+        links = alike if links is None else links.union(alike)
+        groups = components(links)
+        of_node, of_pivot = groups.withColumnRenamed("component", "mine"), groups.select(F.col("node").alias("pivot"), F.col("component").alias("its"))
+        apart = bands.join(of_node, "node", "left").join(of_pivot, "pivot", "left")
+        apart = apart.where(F.coalesce("mine", "node") != F.coalesce("its", "pivot")).select("band", "node")
+        bands = storage.cut_lineage(_with_pivots(apart))
+        if bands.isEmpty():
             break
     named = texts.join(groups, "node", "left").select("node", "doc_id", "copies", F.coalesce("component", "node").alias("component"))
     classes = named.groupBy("component").agg(F.min("doc_id").alias("class_id"), F.sum("copies").alias("class_size"))
