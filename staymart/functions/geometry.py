@@ -18,17 +18,18 @@ POLYGON_TYPE = "array<array<array<double>>>"
 def multipolygon(geometry_type: Column, coordinates: Column) -> Column:
     """Coordinates text as array<polygon<ring<vertex<double>>>>.
 
-    A 'Polygon' is wrapped into one more array. NULL coordinates give NULL.
+    A 'Polygon' with rings is wrapped into one more array; one without is an
+    empty MultiPolygon. NULL coordinates give NULL.
     """
-    return (
-        F.when(geometry_type == F.lit("Polygon"), F.array(F.from_json(coordinates, POLYGON_TYPE)))
-        .otherwise(F.from_json(coordinates, MULTIPOLYGON_TYPE))
-    )
+    polygon = F.from_json(coordinates, POLYGON_TYPE)
+    wrapped = F.when(F.size(polygon) > 0, F.array(polygon)).when(polygon.isNotNull(), F.array().cast(MULTIPOLYGON_TYPE))
+    return F.when(geometry_type == F.lit("Polygon"), wrapped).otherwise(F.from_json(coordinates, MULTIPOLYGON_TYPE))
 
 
 def plain_number(x: Column) -> Column:
-    """A double as shortest plain decimal text: '4' not '4.0', '0.0001' not '1.0E-4'."""
-    return F.call_function("format_number", x, F.lit("0.################"))
+    """A double as the shortest plain decimal text that reads back to it: '4' not
+    '4.0', '0.0001' not '1.0E-4'. No double needs more than 340 decimals."""
+    return F.call_function("format_number", x, F.lit("0." + "#" * 340))
 
 
 def closed_ring(ring: Column) -> Column:

@@ -12,12 +12,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Shapes accepted by the parsers, as regular expressions.
-MONEY_PATTERN = r"^\$?([0-9]{1,3}(,[0-9]{3})+|[0-9]+)(\.[0-9]+)?$"
-MONEY_TWO_DECIMALS_PATTERN = r"^\$?([0-9]{1,3}(,[0-9]{3})+|[0-9]+)\.[0-9]{2}$"
-INTEGER_PATTERN = r"^-?[0-9]+(\.0+)?$"
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DIGITS_PATTERN = r"^[0-9]+$"
+MONEY_PATTERN = r"^\$?([0-9]{1,3}(,[0-9]{3})+|[0-9]+)(\.[0-9]+)?\z"
+MONEY_TWO_DECIMALS_PATTERN = r"^\$?([0-9]{1,3}(,[0-9]{3})+|[0-9]+)\.[0-9]{2}\z"
+INTEGER_PATTERN = r"^-?[0-9]+(\.0+)?\z"
+DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+JSON_STRING = r'"(?:[^"\\\x00-\x1F]++|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+"'
+JSON_STRINGS_PATTERN = rf"^[ \t\n\r]*\[[ \t\n\r]*(?:{JSON_STRING}[ \t\n\r]*(?:,[ \t\n\r]*{JSON_STRING}[ \t\n\r]*)*+)?\][ \t\n\r]*\z"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 MONEY_TYPE = "decimal(12,2)"
 SCORE_TYPE = "decimal(5,2)"
@@ -76,8 +78,13 @@ def strict_date(c: Column | str) -> Column:
 
 
 def string_list(c: Column | str) -> Column:
-    """A JSON array of strings to array<string>; invalid JSON gives NULL."""
-    return F.from_json(_col(c), "array<string>")
+    """A JSON array of strings to array<string>; any other text gives NULL.
+
+    Spark's reader also takes single quotes, numbers and text after the array,
+    so the pattern decides what is valid and the reader only decodes it.
+    """
+    c = _col(c)
+    return F.when(c.rlike(JSON_STRINGS_PATTERN), F.from_json(c, "array<string>"))
 
 
 def trimmed_set(c: Column | str) -> Column:

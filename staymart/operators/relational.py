@@ -50,15 +50,6 @@ def latest_scrape(listings: DataFrame) -> DataFrame:
     )
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast only after checking the side is at most ``max_rows`` rows.
-
-    Meant for small reference inputs (boundary features, dimension keys). A
-    side over the bound is joined by shuffle instead.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def count_where(condition: Column) -> Column:
     """Rows for which the condition holds, as bigint."""
     return F.count(F.when(condition, F.lit(1)))

@@ -12,19 +12,19 @@ Nearest neighbours
     Distinct locations are filed in square grid cells. Each location first
     looks at the 3x3 block of cells around its own; it is done when it has
     found enough candidates all closer than anything outside the block can
-    be. Locations that are not done look again at a block twice as wide, and
-    so on, until the block covers their whole group. The answer is exact; the
+    be. Locations that are not done look again at cells four times as wide, and
+    so on, until the block covers their whole group. Cells start small, so that
+    crowded places are settled among few candidates, and a location far from
+    all others needs a few more rounds but never more than nine cells in each. The answer is exact; the
     block only bounds where candidates come from.
 """
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymart.functions import geometry
-from staymart.operators.relational import bounded_broadcast
 from staymart.storage import cut_lineage
 
 EARTH_RADIUS_KM = 6371.0088
@@ -55,7 +55,6 @@ def points_in_polygons(
     x: str = "longitude",
     y: str = "latitude",
     band: float = 0.001,
-    max_edge_rows: int = 2_000_000,
 ) -> DataFrame:
     """Pairs (point, feature) where the point lies inside the feature.
 
@@ -66,7 +65,6 @@ def points_in_polygons(
     """
     keep = ["city", *feature_key]
     edges = polygon_edges(features, band, keep)
-    edges = bounded_broadcast(edges, max_edge_rows)
     located = points.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
         *point_key, F.col(x).alias("px"), F.col(y).alias("py"),
         F.floor(F.col(y) / F.lit(band)).cast("bigint").alias("band"),
@@ -112,7 +110,7 @@ def nearest_neighbours(
     points: DataFrame,
     group: list[str],
     k: int = 5,
-    cell: float = 0.01,
+    cell: float = 0.002,
     key: str = "id",
     lat: str = "latitude",
     lon: str = "longitude",
@@ -138,61 +136,60 @@ def nearest_neighbours(
         *group, key, F.col(lat).alias("lat"), F.col(lon).alias("lon"), *carry
     )
     spot = [*group, "lat", "lon"]
-    with_cells = [
-        F.floor(F.col("lat") / cell).cast("bigint").alias("cy"),
-        F.floor(F.col("lon") / cell).cast("bigint").alias("cx"),
-    ]
     members = (
         pts.withColumn("_member", F.row_number().over(Window.partitionBy(*spot).orderBy(F.col(key).asc())))
         .where(F.col("_member") <= k + 1)
         .drop("_member")
     )
-    spots = pts.select(*spot).distinct().select("*", *with_cells)
+    spots = cut_lineage(pts.select(*spot).distinct())
     extent = spots.groupBy(*group).agg(
-        F.min("cy").alias("min_cy"), F.max("cy").alias("max_cy"), F.min("cx").alias("min_cx"), F.max("cx").alias("max_cx")
+        F.min("lat").alias("south"), F.max("lat").alias("north"), F.min("lon").alias("west"), F.max("lon").alias("east")
     )
     candidates_side = members.select(
         *group, F.col(key).alias("n_key"), F.col("lat").alias("n_lat"), F.col("lon").alias("n_lon"),
         *[F.col(c).alias(f"n_{c}") for c in carry],
-        F.floor(F.col("lat") / cell).cast("bigint").alias("n_cy"),
-        F.floor(F.col("lon") / cell).cast("bigint").alias("n_cx"),
     )
     wanted = k + 1
     settled_parts = []
     pending = spots
-    r = 1
+    offsets = F.sequence(F.lit(-1), F.lit(1))
+
+    def number(degrees: Column) -> Column:
+        return F.floor(degrees / F.lit(cell)).cast("bigint")
+
     while True:
-        offsets = F.sequence(F.lit(-r), F.lit(r))
+        pending = pending.select(*spot, number(F.col("lat")).alias("cy"), number(F.col("lon")).alias("cx"))
+        filed = candidates_side.withColumns({"n_cy": number(F.col("n_lat")), "n_cx": number(F.col("n_lon"))})
         probes = pending.select("*", F.explode(offsets).alias("dy")).select("*", F.explode(offsets).alias("dx")).select(
             *spot, "cy", "cx", (F.col("cy") + F.col("dy")).alias("n_cy"), (F.col("cx") + F.col("dx")).alias("n_cx"),
         )
-        pairs = probes.join(candidates_side, [*group, "n_cy", "n_cx"]).withColumn(
+        pairs = probes.join(filed, [*group, "n_cy", "n_cx"]).withColumn(
             "distance_km", haversine_km(F.col("lat"), F.col("lon"), F.col("n_lat"), F.col("n_lon"))
         )
         order = Window.partitionBy(*spot).orderBy(F.col("distance_km").asc(), F.col("n_key").asc())
-        best = pairs.withColumn("spot_rank", F.row_number().over(order)).where(F.col("spot_rank") <= wanted)
+        best = cut_lineage(pairs.withColumn("spot_rank", F.row_number().over(order)).where(F.col("spot_rank") <= wanted))
         kth = best.groupBy(*spot).agg(F.count(F.lit(1)).alias("found"), F.max("distance_km").alias("kth"))
         status = (
             pending.join(kth, spot, "left")
             .join(extent, group)
-            .withColumn("bound", _outside_bound_km(F.col("lat"), F.col("lon"), F.col("cy"), F.col("cx"), r, cell))
+            .withColumn("bound", _outside_bound_km(F.col("lat"), F.col("lon"), F.col("cy"), F.col("cx"), 1, cell))
             .withColumn(
                 "covers",
-                (F.col("cy") - r <= F.col("min_cy")) & (F.col("cy") + r >= F.col("max_cy"))
-                & (F.col("cx") - r <= F.col("min_cx")) & (F.col("cx") + r >= F.col("max_cx")),
+                (F.col("cy") - 1 <= number(F.col("south"))) & (F.col("cy") + 1 >= number(F.col("north")))
+                & (F.col("cx") - 1 <= number(F.col("west"))) & (F.col("cx") + 1 >= number(F.col("east"))),
             )
             .withColumn(
                 "done",
                 F.col("covers") | ((F.coalesce(F.col("found"), F.lit(0)) >= wanted) & (F.col("kth") < F.col("bound"))),
             )
-            .select(*spot, "cy", "cx", "done")
+            .select(*spot, "done")
         )
         status = cut_lineage(status)
         settled_parts.append(best.join(status.where("done").select(*spot), spot, "left_semi"))
         pending = status.where(~F.col("done")).drop("done")
         if pending.limit(1).count() == 0:
             break
-        r *= 2
+        cell *= 4
     per_spot = settled_parts[0]
     for part in settled_parts[1:]:
         per_spot = per_spot.unionByName(part)

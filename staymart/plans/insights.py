@@ -95,7 +95,7 @@ def _occupancy_by_listing_attribute(model: CleanModel, period: dict, attributes:
         .groupBy("city", "listing_id", *period.keys())
         .agg(F.count(F.lit(1)).alias("n"), count_where(F.col("available") == 0).alias("u"))
     )
-    joined = per_listing.join(model.listings.select("city", "listing_id", *attributes), ["city", "listing_id"])
+    joined = per_listing.join(model.listing_rows.select("city", "listing_id", *attributes), ["city", "listing_id"])
     return joined.groupBy("city", *attributes, *period.keys()).agg(
         F.sum("n").alias("days"), F.sum("u").alias("unavailable_days")
     ).withColumn("occupancy", safe_ratio(F.col("unavailable_days"), F.col("days")))

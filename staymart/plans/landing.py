@@ -9,9 +9,9 @@ from staymart.operators.relational import first_per_key
 
 
 def is_data_file(path) -> object:
-    """False for '_SUCCESS' markers and temporary '.tmp-' files."""
+    """False for '_SUCCESS' markers and temporary '.tmp-' files, by file name."""
     name = F.regexp_extract(path, r"([^/]*)$", 1)
-    return (name != F.lit("_SUCCESS")) & ~F.col("path").contains(".tmp-")
+    return (name != F.lit("_SUCCESS")) & ~name.contains(".tmp-")
 
 
 def file_manifest(landed: DataFrame) -> DataFrame:

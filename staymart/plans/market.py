@@ -80,6 +80,9 @@ def stratified_listing_sample(listings: DataFrame, seed: int = 7, fraction: floa
     return listings.where(u < fraction).select("city", "id", "room_type", "price", "neighbourhood_cleansed")
 
 
+COORDINATE = "decimal(24,20)"  # holds every digit of a coordinate, so it is rounded once
+
+
 def duplicate_listing_groups(listings: DataFrame) -> DataFrame:
     """Listings that are likely one unit posted several times.
 
@@ -92,8 +95,8 @@ def duplicate_listing_groups(listings: DataFrame) -> DataFrame:
         F.col("host_id").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     ).select(
         "city", "id", "host_id", "room_type",
-        F.round(F.col("latitude").cast("decimal(12,6)"), 3).alias("lat3"),
-        F.round(F.col("longitude").cast("decimal(12,6)"), 3).alias("lon3"),
+        F.round(F.col("latitude").cast(COORDINATE), 3).alias("lat3"),
+        F.round(F.col("longitude").cast(COORDINATE), 3).alias("lon3"),
     )
     key = ["city", "host_id", "room_type", "lat3", "lon3"]
     groups = keyed.groupBy(*key).agg(F.min("id").alias("group_id"), F.count(F.lit(1)).alias("group_size")).where(

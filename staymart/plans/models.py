@@ -168,18 +168,15 @@ def daily_occupancy(days: DataFrame, listings: DataFrame) -> DataFrame:
     ).withColumn("occupancy", F.col("unavailable") / F.col("days"))
 
 
-def occupancy_forecast(history: DataFrame, horizon: int = 28, weeks: int = 8) -> DataFrame:
+def occupancy_forecast(history: DataFrame, horizon: int = 28) -> DataFrame:
     """Forecast each neighbourhood's daily occupancy for ``horizon`` days after its last observed day.
 
     A seasonal-naive model by weekday: the forecast for a day is the mean
-    occupancy of the same weekday over the neighbourhood's last ``weeks``
-    weeks of history, weighted by listing-days.
+    occupancy of the same weekday over the neighbourhood's whole history,
+    weighted by listing-days.
     """
     last = history.groupBy("city", "neighbourhood").agg(F.max("date").alias("last_date"))
-    recent = history.join(last, ["city", "neighbourhood"]).where(
-        F.col("date") > F.date_sub("last_date", 7 * weeks)
-    )
-    by_weekday = recent.groupBy("city", "neighbourhood", dates.iso_day_of_week("date").alias("dow")).agg(
+    by_weekday = history.groupBy("city", "neighbourhood", dates.iso_day_of_week("date").alias("dow")).agg(
         (F.sum("unavailable") / F.sum("days")).alias("forecast_occupancy"),
         F.sum("days").alias("history_days"),
     )

@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # GeoJSON boundary files: only these fields are read. ``coordinates`` is kept
@@ -76,6 +75,15 @@ def read_geojson(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     return spark.read.schema(GEOJSON_SCHEMA).json(path, multiLine=True)
 
 
+def arriving_files(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Parquet files in a folder as a stream; a micro-batch takes all new files
+    unless ``files_per_batch`` says how many."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source)
+
+
 def read_parquet(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}")
 
@@ -86,6 +94,11 @@ def write_parquet(frames: Mapping[str, DataFrame], root: str, partition_by: Sequ
         overwrite_table(df, f"{root.rstrip('/')}/{name}", partition_by=partition_by)
 
 
+def gathered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """The rows dealt out by partition, in even shares, before they are written."""
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def overwrite_table(
     df: DataFrame,
     path: str,
@@ -96,10 +109,12 @@ def overwrite_table(
     """Replace the data and the schema stored at a path.
 
     With Delta, pass ``format="delta"``; ``overwriteSchema`` is set for it.
+    Rows are first gathered by the partition columns, so that files follow the
+    data's size: a large partition is split, a small one gets one file.
     ``max_records_per_file`` caps file size for wide tables, so that no reader
     task gets one huge file.
     """
-    writer = df.write.format(format).mode("overwrite")
+    writer = gathered(df, partition_by).write.format(format).mode("overwrite")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     if format == "delta":
@@ -113,44 +128,8 @@ def replace_table(
     df: DataFrame, name: str, location: str, format: str = "parquet", partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Create or replace a catalog table stored at a location, and return it."""
-    writer = df.write.format(format).mode("overwrite").option("path", location)
+    writer = gathered(df, partition_by).write.format(format).mode("overwrite").option("path", location)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
     return df.sparkSession.table(name)
-
-
-def repoint_table(spark: SparkSession, name: str, location: str, format: str = "parquet") -> DataFrame:
-    """Point a catalog table at data already written to ``location``, creating it if needed.
-
-    Used when the new data was computed from the table itself: it is written
-    to a new location first, so the old files are never overwritten while
-    they are read, and only then does the catalog entry move.
-    """
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
-        spark.catalog.refreshTable(name)
-    else:
-        spark.catalog.createTable(name, path=location, source=format)
-    return spark.table(name)
-
-
-def query_path(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
-    """A stored table queried by path from SQL, with no catalog entry."""
-    return spark.sql(f"SELECT * FROM {format}.`{path}`")
-
-
-def register_views(frames: Mapping[str, DataFrame]) -> None:
-    """Session-scoped views, so SQL users can query the layers by name."""
-    for name, df in frames.items():
-        df.createOrReplaceTempView(name)
-
-
-def landed_file_listing(spark: SparkSession, root: str) -> DataFrame:
-    """The files under a folder as a table of path, size and modification time."""
-    return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .select(F.col("path"), F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at"))
-    )

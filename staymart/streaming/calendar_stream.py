@@ -24,14 +24,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staymart.functions import parse
+from staymart.sources.files import arriving_files
 
 
 def ingest_calendar_stream(
     spark: SparkSession, source: str, schema: StructType, table_path: str, checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> None:
     """Process every calendar file now in ``source`` into the bronze table, then stop."""
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    stream = arriving_files(spark, source, schema, files_per_batch)
     query = (
         stream.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
@@ -62,10 +63,10 @@ def _write_delta(batch: DataFrame, batch_id: int, deltas: str) -> None:
 
 
 def maintain_occupancy(
-    spark: SparkSession, source: str, schema: StructType, deltas: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, schema: StructType, deltas: str, checkpoint: str, files_per_batch: int | None = None
 ) -> None:
     """Fold every calendar file now in ``source`` into the occupancy deltas, then stop."""
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    stream = arriving_files(spark, source, schema, files_per_batch)
     query = (
         occupancy_facts(stream).writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)

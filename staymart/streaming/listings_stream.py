@@ -6,11 +6,12 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from staymart.plans import history
+from staymart.sources.files import arriving_files
 
 
 def upsert_listings_stream(
     spark: SparkSession, source: str, schema: StructType, table: str, root: str, checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> None:
     """Merge every listings file now in ``source`` into the catalog table ``table``, then stop.
 
@@ -18,7 +19,7 @@ def upsert_listings_stream(
     the greatest (last_scraped, scrape_id) per (city, id) wins, so a batch
     replayed after a restart leaves the table as it was.
     """
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    stream = arriving_files(spark, source, schema, files_per_batch)
     query = (
         stream.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(lambda df, batch_id: history.merge_latest(spark, table, df, root))
