@@ -14,6 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
@@ -126,6 +127,19 @@ def run_hashes(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     return mix((sums[ends] - sums[starts]) * powers(BASE_INVERSE, n + 1)[starts]), bounds
 
 
+def sample_texts(docs: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` distinct non-empty texts, picked by their hash.
+
+    Rows are thinned out by hash while they are read, so that the final cut
+    meets about as many rows as it keeps, whatever the size of ``docs``.
+    """
+    key = F.xxhash64("text")
+    rows = docs.where(F.length("text") > 0).select("text")
+    share = min(1.0, 1.2 * most / max(rows.count(), 1))
+    last = min(int(share * 2.0**64) - 2**63, 2**63 - 1)
+    return rows.where(key <= last).distinct().orderBy(key, "text").limit(most)
+
+
 def map_texts(
     docs: DataFrame, keep: list[str], text: str, fields: list[StructField], work: Callable[[list[str]], list]
 ) -> DataFrame:

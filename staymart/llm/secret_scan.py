@@ -10,10 +10,13 @@ too. Everything is DataFrame expressions.
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staymart.llm.batches import sample_texts
+
 #: Kinds in the order in which spans with equal starts are listed.
 ASSIGN, ACCESS, HEX, RANDOM = "assign", "access", "hex", "random"
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -22,6 +25,7 @@ HEX_STRING = r"[0-9a-f]{24,}"
 IDENTIFIER = r"[A-Za-z0-9+/_=-]{20,}"
 LEAST_VALUE = 6
 LEAST_RATIO = 0.7
+BACK_OFF = 5.0
 SPAN = "struct<start:int,rank:int,end:int,kind:string>"
 CODES = 128
 
@@ -31,9 +35,9 @@ def train(samples: DataFrame) -> list[float]:
 
     ``samples`` has ``token`` and ``random`` (true for random strings). The
     value for characters a, b stands at 128 a + b and says how much likelier b
-    follows a in random strings than in ordinary identifiers. Pairs never seen
-    after a character that neither class holds give 0; so do all pairs if
-    there are no samples. Only pair counts, at most 2 x 128 x 128 rows, reach
+    follows a in random strings than in ordinary identifiers. Rare pairs lean on
+    how frequent b is alone; characters in no sample, and all pairs if there are
+    no samples, give 0. Only pair counts, at most 2 x 128 x 128 rows, reach
     the driver.
     """
     token = F.col("token")
@@ -41,14 +45,18 @@ def train(samples: DataFrame) -> list[float]:
     pairs = F.transform(F.sequence(F.lit(1), F.length(token) - 1), lambda i: F.substr(token, i, F.lit(2)))
     counts = samples.select("random", F.explode(pairs).alias("pair")).groupBy("random", "pair").count().collect()
     seen = {(bool(row["random"]), row["pair"]): row["count"] for row in counts}
-    after: dict[tuple[bool, str], int] = {}
+    after: Counter = Counter()
+    single: Counter = Counter()
     for (random, pair), n in seen.items():
-        after[random, pair[0]] = after.get((random, pair[0]), 0) + n
+        after[random, pair[0]] += n
+        single[random, pair[1]] += n
+        single[random] += n
     ratios = [0.0] * (CODES * CODES)
     letters = sorted({c for _, pair in seen for c in pair})
     for a in letters:
         for b in letters:
-            chance = [(seen.get((kind, a + b), 0) + 0.5) / (after.get((kind, a), 0) + 0.5 * len(letters)) for kind in (True, False)]
+            alone = [(single[kind, b] + 0.5) / (single[kind] + 0.5 * len(letters)) for kind in (True, False)]
+            chance = [(seen.get((kind, a + b), 0) + BACK_OFF * p) / (after[kind, a] + BACK_OFF) for kind, p in zip((True, False), alone, strict=True)]
             ratios[CODES * ord(a) + ord(b)] = round(math.log(chance[0] / chance[1]), 4)
     return ratios
 
@@ -84,12 +92,11 @@ def find_secrets(docs: DataFrame, ratios: list[float], text: str = "text") -> Da
     source = F.coalesce(F.col(text), F.lit(""))
     table = F.split(F.lit(",".join(map(str, ratios))), ",").cast("array<double>")
 
-    def code(token: Column, i: Column) -> Column:
-        return F.ascii(F.substr(token, i, F.lit(1)))
-
     def looks_random(token: Column) -> Column:
-        steps = F.sequence(F.lit(1), F.length(token) - 1)
-        total = F.aggregate(steps, F.lit(0.0), lambda s, i: s + F.get(table, code(token, i) * CODES + code(token, i + 1)))
+        # Each pair counts once, so that a line of dashes proves nothing.
+        pairs = F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(token) - 1), lambda i: F.substr(token, i, F.lit(2))))
+        place = lambda pair: F.ascii(pair) * CODES + F.ascii(F.substr(pair, F.lit(2), F.lit(1)))
+        total = F.aggregate(pairs, F.lit(0.0), lambda s, pair: s + F.get(table, place(pair)))
         return total >= LEAST_RATIO * (F.length(token) - 1)
 
     kinds = [
@@ -129,7 +136,7 @@ def labelled_samples(docs: DataFrame, max_texts: int = 500, max_strings: int = 1
     """Training strings: digests written in base 64, hexadecimal and capitals as
     random ones; the distinct words of at most ``max_texts`` texts (picked by a hash of
     the text), alone and joined to names, as ordinary ones."""
-    sample = docs.where(F.length("text") > 0).select("text").orderBy(F.xxhash64("text"), "text").limit(max_texts)
+    sample = sample_texts(docs, max_texts)
     for pattern in (ASSIGNMENT, ACCESS_KEY, HEX_STRING):
         sample = sample.select(F.regexp_replace("text", pattern, " ").alias("text"))
     words = F.regexp_extract_all("text", F.lit("[A-Za-z]{2,}"), F.lit(0))
@@ -138,6 +145,6 @@ def labelled_samples(docs: DataFrame, max_texts: int = 500, max_strings: int = 1
         F.concat(F.lower("word"), F.lit("-"), F.lower("word")), F.concat(F.lit("/"), F.lower("word"), F.lit("/"), F.lower("word")),
     )).alias("token"), F.lit(False).alias("random"))
     digest = F.sha2(F.col("id").cast("string"), 256)
-    written = F.array(F.base64(F.unhex(digest)), digest, F.upper(F.substr(F.regexp_replace(F.base64(F.unhex(digest)), "[+/=]", ""), F.lit(1), F.lit(20))))
+    written = F.array(F.base64(F.unhex(digest)), F.translate(F.base64(F.unhex(digest)), "+/", "-_"), digest, F.upper(F.substr(F.regexp_replace(F.base64(F.unhex(digest)), "[+/=]", ""), F.lit(1), F.lit(20))))
     random = docs.sparkSession.range(max_strings).select(F.explode(written).alias("token"), F.lit(True).alias("random"))
     return ordinary.unionByName(random)
