@@ -195,7 +195,6 @@ def fit(texts: list[str], toxic: np.ndarray, rounds: int = 3, steps: int = 100,
     toxic = np.asarray(toxic, np.float32)
     share = float(toxic.mean()) if len(toxic) else 0.0
     seen, bad = np.zeros((2, FOLDS, 1 << BUCKET_BITS), np.float32)
-    prepared = []
     for begin, part in batches.chunks(texts):
         words, place, buckets = _distinct_words(part)
         size = len(buckets[0])
@@ -207,8 +206,6 @@ def fit(texts: list[str], toxic: np.ndarray, rounds: int = 3, steps: int = 100,
             found = found[found >= 0]
             seen[(begin + i) % FOLDS, found] += 1
             bad[(begin + i) % FOLDS, found] += toxic[begin + i]
-        place = place + size * ((begin + words.text_of_word()) % FOLDS)
-        prepared.append((*_windows(words, place, size * FOLDS), buckets))
     all_seen, all_bad = seen.sum(axis=0), bad.sum(axis=0)
     model = ToxicityModel(_ties(all_seen, all_bad, share), _new_weights(seed))
     if share in (0.0, 1.0):
@@ -216,7 +213,11 @@ def fit(texts: list[str], toxic: np.ndarray, rounds: int = 3, steps: int = 100,
         model.weights["bias"][:] = -9 if share == 0 else 9
         return model
     ties = [_ties(all_seen - seen[f], all_bad - bad[f], share) for f in range(FOLDS)]
-    known = [(windows, bounds, _with_blank([_inputs(buckets, t) for t in ties])) for windows, bounds, buckets in prepared]
+    known = []
+    for begin, part in batches.chunks(texts):  # n-grams are found again rather than held for all texts
+        words, place, buckets = _distinct_words(part)
+        place = place + len(buckets[0]) * ((begin + words.text_of_word()) % FOLDS)
+        known.append((*_windows(words, place, len(buckets[0]) * FOLDS), _with_blank([_inputs(buckets, t) for t in ties])))
     rng = np.random.default_rng(seed)
     moments = {name: [np.zeros_like(w), np.zeros_like(w)] for name, w in model.weights.items()}
     step = 0
@@ -239,7 +240,7 @@ def fit(texts: list[str], toxic: np.ndarray, rounds: int = 3, steps: int = 100,
     return model
 
 
-def train(docs: DataFrame, labels: DataFrame, max_texts: int = 6000) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, max_texts: int = 4000) -> ToxicityModel:
     """Fit on at most ``max_texts`` labelled documents, picked by a hash of
     their id. Rows without text, id or label are left out.
 
