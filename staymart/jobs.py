@@ -357,21 +357,12 @@ def shared_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- history
 
 
-def upsert_listings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge the listings scrapes into a stored current-state table; return it."""
-    root = storage.run_folder(spark, "listings_current")
-    table = f"listings_current_{root.rsplit('-', 1)[-1]}"
-    return history.merge_latest(spark, table, RawTables(spark, source_dir).listings, root)
-
-
 def listing_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.listing_change_log(RawTables(spark, source_dir).listings)
 
 
 def host_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge the listings' scrapes into a stored host history dimension; return its versions."""
-    root = storage.run_folder(spark, "host_history")
-    return history.merge_host_history(spark, root, RawTables(spark, source_dir).listings)
+    return history.host_history(RawTables(spark, source_dir).listings)
 
 
 def dim_host_current(spark: SparkSession, source_dir: str) -> DataFrame:

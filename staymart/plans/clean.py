@@ -19,12 +19,13 @@ of each day from landing whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart.functions import parse
 from staymart.operators.relational import first_per_key, latest_scrape
 from staymart.plans import silver as silver_plan
+from staymart.sources import files
 from staymart.sources.tables import REVIEW_SCORES
 
 # Logical types of the listings columns; the rest stay text.
@@ -113,7 +114,7 @@ class CleanModel:
             "left_semi",
         )
         typed = normalize_listings(named).where(F.col("host_id").isNotNull())
-        self._listing_rows = typed.select(
+        listing_rows = typed.select(
             "city",
             F.col("id").alias("listing_id"),
             *[F.col("neighbourhood_cleansed").alias("neighbourhood") if c == "neighbourhood" else F.col(c)
@@ -130,7 +131,7 @@ class CleanModel:
             parse.integer("minimum_nights").alias("minimum_nights"),
             parse.integer("maximum_nights").alias("maximum_nights"),
         ).where(F.col("date").isNotNull())
-        self._availability = (
+        availability = (
             calendar.select(
                 "city",
                 F.col("listing_id").alias("listing_key"),
@@ -142,11 +143,7 @@ class CleanModel:
             .agg(F.min("available").alias("available"))
             .select("city", parse.big_integer("listing_key").alias("listing_id"), "date", "available")
         )
-        self._per_listing = self._availability.groupBy("city", "listing_id").agg(
-            F.count(F.lit(1)).alias("days"),
-            F.count(F.when(F.col("available") == 0, 1)).alias("unavailable_days"),
-        )
-        self._days = first_per_key(
+        days = first_per_key(
             typed_days,
             ["city", "listing_key", "date"],
             [
@@ -156,6 +153,30 @@ class CleanModel:
                 F.col("maximum_nights").asc_nulls_last(),
             ],
         ).drop("listing_key")
+        self._hold(listing_rows, days, availability)
+
+    def _hold(self, listing_rows: DataFrame, days: DataFrame, availability: DataFrame) -> None:
+        self._listing_rows, self._days, self._availability = listing_rows, days, availability
+        self._per_listing = availability.groupBy("city", "listing_id").agg(
+            F.count(F.lit(1)).alias("days"),
+            F.count(F.when(F.col("available") == 0, 1)).alias("unavailable_days"),
+        )
+
+    def store(self, root: str) -> None:
+        """Write the listing part and the day part under ``root``, partitioned by city."""
+        files.write_parquet({"listings": self._listing_rows, "days": self._days}, root, partition_by=["city"])
+
+    @classmethod
+    def stored(cls, spark: SparkSession, root: str) -> CleanModel:
+        """The model that ``store`` wrote under ``root``.
+
+        Analyses then read typed, deduplicated days instead of parsing and
+        deduplicating the whole calendar again.
+        """
+        model = cls.__new__(cls)
+        days = files.read_by_city(spark, f"{root}/days")
+        model._hold(files.read_by_city(spark, f"{root}/listings"), days, days.select("city", "listing_id", "date", "available"))
+        return model
 
     @property
     def availability(self) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staymart.functions import parse
@@ -92,13 +92,11 @@ def listing_change_log(listings: DataFrame) -> DataFrame:
 
 
 HOST_TUPLE = ["host_name", "host_is_superhost", "host_response_time"]
+MERGES = "number long, batch_id string, version string"
 
 
-def observed_host_days(listings: DataFrame) -> DataFrame:
-    """Per host and scrape day: the most frequent attribute tuple of that day's rows.
-
-    Ties go to the smallest tuple in text order, NULL first.
-    """
+def host_day_counts(listings: DataFrame) -> DataFrame:
+    """Per host, scrape day and attribute tuple: the number ``n`` of listings rows."""
     rows = listings.where(F.col("host_id").isNotNull()).select(
         parse.big_integer("host_id").alias("host_id"),
         "host_name",
@@ -106,7 +104,15 @@ def observed_host_days(listings: DataFrame) -> DataFrame:
         "host_response_time",
         parse.strict_date("last_scraped").alias("day"),
     ).where(F.col("day").isNotNull() & F.col("host_id").isNotNull())
-    counted = rows.groupBy("host_id", "day", *HOST_TUPLE).agg(F.count(F.lit(1)).alias("n"))
+    return rows.groupBy("host_id", "day", *HOST_TUPLE).agg(F.count(F.lit(1)).alias("n"))
+
+
+def observed_host_days(counts: DataFrame) -> DataFrame:
+    """Per host and scrape day: the most frequent attribute tuple, from counts of one or more batches.
+
+    Ties go to the smallest tuple in text order, NULL first.
+    """
+    counted = counts.groupBy("host_id", "day", *HOST_TUPLE).agg(F.sum("n").alias("n"))
     return first_per_key(
         counted, ["host_id", "day"], [F.col("n").desc(), *[F.col(c).asc_nulls_first() for c in HOST_TUPLE]]
     ).select("host_id", "day", *HOST_TUPLE)
@@ -134,41 +140,37 @@ def host_history(listings: DataFrame) -> DataFrame:
     day's rows (ties to the smallest tuple); consecutive dates with the same
     tuple form one version.
     """
-    return host_versions(observed_host_days(listings))
+    return host_versions(observed_host_days(host_day_counts(listings)))
 
 
-def merge_host_history(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
+def merge_host_history(spark: SparkSession, root: str, batch: DataFrame, batch_id: str) -> DataFrame:
     """Merge a batch of listings rows into the stored host history under ``root``; return the versions.
 
-    The durable state is the observed tuple per (host, scrape day). A batch's
-    days replace the stored observations of the same days (so replaying a
-    batch changes nothing) and every other day is kept; the versions are then
-    derived again from the merged observations. A scrape day is expected to
-    arrive within one batch. Each merge writes a new version folder and names
-    it in ``root/current`` only once it is complete, so the stored dimension
-    is never overwritten while it is read.
+    Each batch's tuple counts per host and scrape day are stored, and the
+    versions are derived from the sums of all batches. So a scrape day may
+    arrive in several batches, in any order, and a batch merged again under its
+    ``batch_id`` replaces only itself. Counts and versions go to a new folder,
+    which ``root/merges`` lists once it is complete: a merge that stops halfway
+    leaves the stored dimension as it was. Merges run one at a time.
     """
-    fresh = observed_host_days(batch)
-    current = _current_version(spark, root)
-    if current is None:
-        merged = fresh
-    else:
-        stored = spark.read.parquet(f"{root}/{current}/observed")
-        merged = stored.join(fresh.select("host_id", "day"), ["host_id", "day"], "left_anti").unionByName(fresh)
+    merges = _merges(spark, root)
     version = uuid.uuid4().hex[:12]
-    merged.write.mode("errorifexists").parquet(f"{root}/{version}/observed")
-    observed = spark.read.parquet(f"{root}/{version}/observed")
-    host_versions(observed).write.mode("errorifexists").parquet(f"{root}/{version}/versions")
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").text(f"{root}/current")
+    host_day_counts(batch).write.mode("errorifexists").parquet(f"{root}/{version}/counts")
+    latest = {merge["batch_id"]: merge["version"] for merge in merges} | {batch_id: version}
+    counts = spark.read.parquet(*(f"{root}/{v}/counts" for v in latest.values()))
+    host_versions(observed_host_days(counts)).write.mode("errorifexists").parquet(f"{root}/{version}/versions")
+    spark.createDataFrame([(len(merges), batch_id, version)], MERGES).coalesce(1).write.mode("append").parquet(f"{root}/merges")
     return spark.read.parquet(f"{root}/{version}/versions")
 
 
-def _current_version(spark: SparkSession, root: str) -> str | None:
+def _merges(spark: SparkSession, root: str) -> list[Row]:
+    """The completed merges in their order; none before the first one."""
     try:
-        rows = spark.read.text(f"{root}/current").collect()
-    except AnalysisException:
-        return None
-    return rows[0].value if rows else None
+        return spark.read.schema(MERGES).parquet(f"{root}/merges").orderBy("number").collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
 
 
 def dim_host_current(listings: DataFrame) -> DataFrame:

@@ -88,6 +88,12 @@ def read_parquet(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}")
 
 
+def read_by_city(spark: SparkSession, path: str) -> DataFrame:
+    """A table partitioned by city. City names stay text, also those made of digits."""
+    stored = spark.read.parquet(path).schema
+    return spark.read.schema(T.StructType([T.StructField("city", T.StringType()) if f.name == "city" else f for f in stored])).parquet(path)
+
+
 def write_parquet(frames: Mapping[str, DataFrame], root: str, partition_by: Sequence[str] = ()) -> None:
     """Write each named DataFrame under root/name as Parquet, replacing it."""
     for name, df in frames.items():

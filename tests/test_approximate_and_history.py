@@ -126,9 +126,22 @@ def test_host_history_merged_by_scrape_day_equals_one_shot(spark, sf001):
     listings = RawTables(spark, sf001).listings
     root = os.path.join(spark.conf.get("spark.checkpoint.dir"), f"host-history-{uuid.uuid4().hex[:8]}")
     days = sorted(r.last_scraped for r in listings.select("last_scraped").distinct().collect())
-    state = None
-    for day in days[::-1]:
-        state = history.merge_host_history(spark, root, listings.where(listings.last_scraped == day))
-    state = history.merge_host_history(spark, root, listings.where(listings.last_scraped == days[0]))
+    for day in [*days[::-1], days[0]]:
+        state = history.merge_host_history(spark, root, listings.where(listings.last_scraped == day), day)
     want = history.host_history(listings)
     assert state.exceptAll(want).count() == 0 and want.exceptAll(state).count() == 0
+
+
+def test_host_history_of_a_scrape_day_split_over_batches(spark):
+    row = dict(city="A", host_id="7", scrape_id="1", last_scraped="2024-09-01")
+    first = listing_rows(spark, [dict(row, id="1", host_name="Ann"), dict(row, id="2", host_name="Bob"), dict(row, id="3", host_name="Bob")])
+    second = listing_rows(spark, [dict(row, id="4", host_name="Ann"), dict(row, id="5", host_name="Ann")])
+    root = os.path.join(spark.conf.get("spark.checkpoint.dir"), f"host-history-{uuid.uuid4().hex[:8]}")
+
+    def names(batch, batch_id):
+        return [r.host_name for r in history.merge_host_history(spark, root, batch, batch_id).collect()]
+
+    assert names(first, "first") == ["Bob"]
+    assert names(second, "second") == ["Ann"]
+    assert names(first, "first") == ["Ann"]  # counted once, not twice
+    assert names(second.limit(0), "second") == ["Bob"]
