@@ -57,3 +57,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store(df: DataFrame) -> DataFrame:
+    """A DataFrame written once as Parquet to the shared folder, and read back.
+
+    Cuts lineage like ``cut_lineage``. Spark knows the size of what it reads
+    back, so small tables are joined without a shuffle and read by few tasks.
+    """
+    spark = df.sparkSession
+    folder = run_folder(spark, "step")
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
