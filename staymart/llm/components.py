@@ -27,20 +27,24 @@ def _towards_smallest(links: DataFrame, only_larger: bool) -> DataFrame:
     return moved.where("high > low").distinct()
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether every larger node has one link, to a node that has no smaller one."""
+    ends = links.select(F.col("high").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+    ends = ends.union(links.select(F.col("low").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, component): the smallest node that links lead to, for every node
-    that has a link to another one.
+    that has a link to another one; smallest nodes themselves are left out.
 
     ``links`` has columns a and b. Links run both ways; rows with a null, and
     nodes linked to themselves alone, are left out. Each round joins links with
     one row per node and never brings a node's neighbours together, and the
-    number of links does not grow. Rounds are written to the checkpoint folder.
+    number of links does not grow. Rounds are written to the shared folder.
     """
     links = links.where("a <> b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct()
-    links, before = storage.cut_lineage(links), None
-    while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
-        if state == before or state[0] == 0:
-            return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
-        before = state
-        links = storage.cut_lineage(_towards_smallest(_towards_smallest(links, only_larger=True), only_larger=False))
+    links = storage.store(links)
+    while not _settled(links):
+        links = storage.store(_towards_smallest(_towards_smallest(links, only_larger=True), only_larger=False))
+    return links.select(F.col("high").alias("node"), F.col("low").alias("component"))

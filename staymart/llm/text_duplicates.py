@@ -8,9 +8,11 @@ equal to their weighted Jaccard similarity, and a text's signature needs only
 the first few points of each run.
 
 Signatures are cut into bands. Texts that share a band are compared exactly with
-one of them, the band's pivot. Those that turn out different get a pivot of
-their own, and so on until a round finds no more links, so that large groups of
-copies cost linear work.
+one of them, the band's pivot, so that large groups of copies cost linear work.
+Where that leaves a band's texts in several groups, they are placed again by
+longer keys, which few texts share unless they are alike. There the texts of
+small groups are compared with those of all others, a few at a time, until no
+key joins different groups or a round finds no more links.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField
 
@@ -32,6 +34,7 @@ BANDS, BAND_ROWS = 20, 4
 COMPONENTS = BANDS * BAND_ROWS
 SIMILARITY = 0.8
 PIVOT_MEMBERS = 256
+FINE_KEYS, FINE_ROWS, FINE_PIVOTS = 40, 8, 32
 STEP = np.uint64(0x2545F4914F6CDD1D)
 OWNER_BITS, HASH_BITS = np.uint64(21), np.uint64(43)  # a chunk holds at most 2**20 texts, and one more
 
@@ -95,38 +98,60 @@ def _sketch(texts: list[str]) -> list:
     return [[b if ok else None for b, ok in zip(bands.view(np.int64), some, strict=True)]]
 
 
-def _similarities(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """(pivot, node, similarity) for pairs of texts, by their exact multisets.
+def _fine_keys(texts: list[str]) -> list:
+    """Hashes of several choices of eight signature components. Two texts that
+    are alike to 80 % share one of them almost surely, and two alike to 65 %
+    share one in thirty."""
+    signature = signatures(*shingles(texts), len(texts))
+    chosen = np.argsort(batches.mix(np.arange(1, FINE_KEYS * COMPONENTS + 1)).reshape(FINE_KEYS, COMPONENTS), axis=1)
+    keys = np.arange(FINE_KEYS, dtype=np.uint64)
+    for i in range(FINE_ROWS):
+        keys = batches.mix(keys * batches.BASE + signature[:, chosen[:, i]])
+    return [list(keys.view(np.int64))]
 
-    ``docs`` has a row (node, text) for every text in ``pairs``. A pivot with
-    many partners is dealt to several tasks, each with its own copy of it.
+
+def _links(members: DataFrame, pivots: DataFrame, docs: DataFrame) -> DataFrame:
+    """(a, b): texts of one key, a pivot and a member, whose exact multisets are
+    alike and whose groups are not yet one.
+
+    ``members`` and ``pivots`` have columns key, node and component; ``docs`` has
+    a row (node, text) for every node. A key with many members is dealt to
+    several tasks, each with its own copy of the key's few pivots.
     """
-    sizes = pairs.groupBy("pivot").agg(F.ceil(F.count("*") / PIVOT_MEMBERS).alias("parts"))
-    members = pairs.join(sizes, "pivot").select("pivot", F.pmod(F.xxhash64("node"), F.col("parts")).alias("part"), F.lit(1).alias("member"), "node")
-    pivots = sizes.select("pivot", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.lit(0).alias("member"), F.col("pivot").alias("node"))
-    rows = members.unionByName(pivots).join(docs, "node").select("pivot", "part", "member", "node", "text")
+    sizes = members.groupBy("key").agg(F.ceil(F.count("*") / PIVOT_MEMBERS).alias("parts"))
+    dealt = members.join(sizes, "key").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts"))).withColumn("member", F.lit(1))
+    copied = pivots.join(sizes, "key").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).withColumn("member", F.lit(0))
+    rows = dealt.unionByName(copied).join(docs, "node").select("key", "part", "member", "node", "component", "text")
 
     def compare(arrow: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pivot, pivot_runs, pivot_counts = None, None, None
+        place, held = None, []
         for batch in arrow:
-            for begin, texts in batches.chunks(batch.column(4).to_pylist()):
+            for begin, texts in batches.chunks(batch.column(5).to_pylist()):
                 owner, hashes, counts = shingles(texts)
                 bounds = np.searchsorted(owner, np.arange(len(texts) + 1))
-                part = batch.slice(begin, len(texts))
-                found = np.full(len(texts), np.nan)
-                for i, (name, member) in enumerate(zip(part.column(0).to_pylist(), part.column(2).to_pylist(), strict=True)):
+                columns = [batch.column(i).slice(begin, len(texts)).to_pylist() for i in range(5)]
+                found = []
+                for i, (key, part, member, node, component) in enumerate(zip(*columns, strict=True)):
                     runs, n = hashes[bounds[i] : bounds[i + 1]], counts[bounds[i] : bounds[i + 1]]
+                    total = n.sum()
+                    if place != (key, part):
+                        place, held = (key, part), []
                     if not member:
-                        pivot, pivot_runs, pivot_counts = name, runs.copy(), n.copy()
-                    elif name == pivot:
+                        held.append((node, component, runs.copy(), n.copy(), total))
+                        continue
+                    joined = {component}
+                    for pivot, its, pivot_runs, pivot_counts, pivot_total in held:
+                        if its in joined or min(total, pivot_total) < SIMILARITY * max(total, pivot_total):
+                            continue
                         at = np.minimum(np.searchsorted(pivot_runs, runs), len(pivot_runs) - 1)
                         shared = np.minimum(n, pivot_counts[at])[pivot_runs[at] == runs].sum()
-                        found[i] = shared / (n.sum() + pivot_counts.sum() - shared)
-                kept = pa.array(~np.isnan(found))
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(3), pa.array(found)], names=["pivot", "node", "similarity"]).filter(kept)
+                        if shared >= SIMILARITY * (total + pivot_total - shared):
+                            found.append((pivot, node))
+                            joined.add(its)
+                yield pa.RecordBatch.from_arrays([pa.array([pair[i] for pair in found], pa.binary()) for i in (0, 1)], names=["a", "b"])
 
-    rows = rows.repartition("pivot", "part").sortWithinPartitions("pivot", "part", "member")
-    return rows.mapInArrow(compare, "pivot binary, node binary, similarity double")
+    rows = rows.repartition("key", "part").sortWithinPartitions("key", "part", "member")
+    return storage.store(rows.mapInArrow(compare, "a binary, b binary"))
 
 
 def _with_pivots(bands: DataFrame) -> DataFrame:
@@ -136,11 +161,26 @@ def _with_pivots(bands: DataFrame) -> DataFrame:
     sizes = bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     shared = bands.join(sizes, "band")
     fame = shared.groupBy("node").agg(F.sum("size").alias("fame"))
-    shared = storage.cut_lineage(shared.join(fame, "node").select("band", "node", "fame"))
+    shared = storage.store(shared.join(fame, "node").select("band", "node", "fame"))
     pivots = shared.groupBy("band").agg(F.max(F.struct("fame", "node")).alias("top")).select("band", F.col("top.node").alias("pivot"))
     return shared.join(pivots, "band").select("band", "node", "pivot")
 
 
+def _of_several_groups(keys: DataFrame, groups: DataFrame) -> DataFrame:
+    """(key, node, component) for keys whose texts are in more than one group."""
+    placed = keys.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+    mixed = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    return placed.join(mixed.select("key"), "key")
+
+
+def _rare_pivots(placed: DataFrame) -> DataFrame:
+    """Rows of ``placed``: for each key, a few texts of its smallest groups."""
+    sizes = placed.groupBy("component").agg(F.count("*").alias("size"))
+    order = Window.partitionBy("key").orderBy("size", "node")
+    ranked = placed.join(sizes, "component").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= FINE_PIVOTS)
+    return ranked.select("key", "node", "component")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, text_key, class_id,
     class_size and kept.
@@ -155,30 +195,30 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     text = F.when(F.length("text") > 0, F.col("text"))
     keyed = docs.select("doc_id", F.unhex(F.md5(text)).alias("node"), text.alias("text"))
     fields = [StructField("bands", ArrayType(LongType()))]
-    sketched = storage.cut_lineage(batches.map_texts(keyed, ["doc_id", "node"], "text", fields, _sketch))
+    sketched = storage.store(batches.map_texts(keyed, ["doc_id", "node"], "text", fields, _sketch))
     # Equal texts have equal sketches, so any of their rows will do.
     texts = sketched.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.min("bands").alias("bands")
     )
-    texts = storage.cut_lineage(texts)
-    bands = storage.cut_lineage(_with_pivots(texts.select("node", F.explode("bands").alias("band"))))
+    texts = storage.store(texts)
+    bands = storage.store(_with_pivots(texts.select("node", F.explode("bands").alias("band"))))
     chosen = bands.select("node").distinct().join(texts.select("node", "doc_id"), "node")
-    compared = storage.cut_lineage(keyed.join(chosen, ["node", "doc_id"], "left_semi").select("node", "text"))
-    links, groups = None, None
+    compared = storage.store(keyed.join(chosen, ["node", "doc_id"], "left_semi").select("node", "text"))
+    pairs = storage.store(bands.where("node <> pivot").select(F.xxhash64("pivot").alias("key"), "pivot", "node").distinct())
+    pivots = pairs.select("key", F.col("pivot").alias("node"), F.col("pivot").alias("component")).distinct()
+    groups = components(_links(pairs.select("key", "node", F.col("node").alias("component")), pivots, compared))
+    unsettled = _of_several_groups(bands.select(F.col("band").alias("key"), "node"), groups).select("node").distinct()
+    fields = [StructField("keys", ArrayType(LongType()))]
+    keys = batches.map_texts(compared.join(unsettled, "node", "left_semi"), ["node"], "text", fields, _fine_keys)
+    keys = storage.store(keys.select("node", F.explode("keys").alias("key")))
     while True:
-        pairs = storage.cut_lineage(bands.where("node <> pivot").select("pivot", "node").distinct())
-        alike = _similarities(pairs, compared).where(F.col("similarity") >= SIMILARITY).select(F.col("pivot").alias("a"), F.col("node").alias("b"))
-        alike = storage.cut_lineage(alike)
-        if links is not None and alike.isEmpty():
-            break
-        links = alike if links is None else links.union(alike)
-        groups = components(links)
-        of_node, of_pivot = groups.withColumnRenamed("component", "mine"), groups.select(F.col("node").alias("pivot"), F.col("component").alias("its"))
-        apart = bands.join(of_node, "node", "left").join(of_pivot, "pivot", "left")
-        apart = apart.where(F.coalesce("mine", "node") != F.coalesce("its", "pivot")).select("band", "node")
-        bands = storage.cut_lineage(_with_pivots(apart))
-        if bands.isEmpty():
+        placed = storage.store(_of_several_groups(keys, groups))
+        pivots = storage.store(_rare_pivots(placed))
+        links = _links(placed, pivots, compared)
+        if links.isEmpty():
             break
+        groups = components(links.union(groups))
+        keys = placed.join(pivots, ["key", "node"], "left_anti").select("node", "key")
     named = texts.join(groups, "node", "left").select("node", "doc_id", "copies", F.coalesce("component", "node").alias("component"))
     classes = named.groupBy("component").agg(F.min("doc_id").alias("class_id"), F.sum("copies").alias("class_size"))
     of_text = named.join(classes, "component").select("node", "class_id", "class_size")
