@@ -175,9 +175,9 @@ def _of_several_groups(keys: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _rare_pivots(placed: DataFrame) -> DataFrame:
     """Rows of ``placed``: for each key, a few texts of its smallest groups."""
-    sizes = placed.groupBy("component").agg(F.count("*").alias("size"))
+    sizes = placed.groupBy("key", "component").agg(F.count("*").alias("size"))
     order = Window.partitionBy("key").orderBy("size", "node")
-    ranked = placed.join(sizes, "component").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= FINE_PIVOTS)
+    ranked = placed.join(sizes, ["key", "component"]).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= FINE_PIVOTS)
     return ranked.select("key", "node", "component")
 
 
