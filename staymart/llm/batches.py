@@ -140,6 +140,21 @@ def sample_texts(docs: DataFrame, most: int) -> DataFrame:
     return rows.where(key <= last).distinct().orderBy(key, "text").limit(most)
 
 
+def most_common(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent tokens of (token, n), in order, and their counts: all
+    those above the lowest power of two that leaves at most ``most`` of them."""
+    power = F.floor(F.log2("n"))
+    sizes = {row["power"]: row["count"] for row in counts.groupBy(power.alias("power")).count().collect()}
+    least, total = 63, 0
+    while least > 0 and total + sizes.get(least - 1, 0) <= most:
+        least -= 1
+        total += sizes.get(least, 0)
+    rows = counts.where(power >= least).toArrow()
+    tokens, n = rows.column("token").to_numpy().view(np.uint64), rows.column("n").to_numpy()
+    order = np.argsort(tokens)
+    return tokens[order], n[order]
+
+
 def map_texts(
     docs: DataFrame, keep: list[str], text: str, fields: list[StructField], work: Callable[[list[str]], list]
 ) -> DataFrame:

@@ -10,9 +10,10 @@ the first few points of each run.
 Signatures are cut into bands. Texts that share a band are compared exactly with
 one of them, the band's pivot, so that large groups of copies cost linear work.
 Where that leaves a band's texts in several groups, they are placed again by
-longer keys, which few texts share unless they are alike. There the texts of
-small groups are compared with those of all others, a few at a time, until no
-key joins different groups or a round finds no more links.
+their rarest runs. Two texts alike to 80 % always share one of the rarest fifth,
+so every such pair among them meets. There the texts of small groups are
+compared with those of all others, some at a time, until each text has been
+compared or is in one group with the rest.
 """
 
 from __future__ import annotations
@@ -34,7 +35,8 @@ BANDS, BAND_ROWS = 20, 4
 COMPONENTS = BANDS * BAND_ROWS
 SIMILARITY = 0.8
 PIVOT_MEMBERS = 256
-FINE_KEYS, FINE_ROWS, FINE_PIVOTS = 40, 8, 32
+BLOCK_PIVOTS = 128
+COMMON_RUNS = 1 << 18
 STEP = np.uint64(0x2545F4914F6CDD1D)
 OWNER_BITS, HASH_BITS = np.uint64(21), np.uint64(43)  # a chunk holds at most 2**20 texts, and one more
 
@@ -98,16 +100,43 @@ def _sketch(texts: list[str]) -> list:
     return [[b if ok else None for b, ok in zip(bands.view(np.int64), some, strict=True)]]
 
 
-def _fine_keys(texts: list[str]) -> list:
-    """Hashes of several choices of eight signature components. Two texts that
-    are alike to 80 % share one of them almost surely, and two alike to 65 %
-    share one in thirty."""
-    signature = signatures(*shingles(texts), len(texts))
-    chosen = np.argsort(batches.mix(np.arange(1, FINE_KEYS * COMPONENTS + 1)).reshape(FINE_KEYS, COMPONENTS), axis=1)
-    keys = np.arange(FINE_KEYS, dtype=np.uint64)
-    for i in range(FINE_ROWS):
-        keys = batches.mix(keys * batches.BASE + signature[:, chosen[:, i]])
-    return [list(keys.view(np.int64))]
+def _elements(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's runs of five words with repetitions told apart, so that they
+    form a set: their text and hash."""
+    owner, hashes, counts = shingles(texts)
+    repetition = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return np.repeat(owner, counts), batches.mix(np.repeat(hashes, counts) + repetition.astype(np.uint64) * STEP)
+
+
+def _rarest_runs(docs: DataFrame) -> DataFrame:
+    """(node, key): of each text (node, text) the rarest fifth of its runs and one more.
+
+    Two texts without a common key differ in so many runs that they are alike to
+    less than 80 %. That holds for any order that all texts share: the counts of
+    the most common runs, which come last, only keep the keys' groups small.
+    """
+    fields = [StructField("token", LongType()), StructField("n", LongType())]
+
+    def count(texts: list[str]) -> list:
+        found, n = np.unique(_elements(texts)[1], return_counts=True)
+        return [found.view(np.int64), n]
+
+    counts = batches.map_texts(docs, [], "text", fields, count).groupBy("token").agg(F.sum("n").alias("n")).where("n > 1")
+    shared = docs.sparkSession.sparkContext.broadcast(batches.most_common(storage.store(counts), COMMON_RUNS))
+
+    def choose(texts: list[str]) -> list:
+        common, n = shared.value
+        owner, elements = _elements(texts)
+        at = np.minimum(np.searchsorted(common, elements), max(len(common) - 1, 0))
+        seen = np.where(common[at] == elements, n[at], 0) if len(common) else np.zeros(len(elements), np.int64)
+        order = np.lexsort((elements, seen, owner))
+        sizes = np.bincount(owner, minlength=len(texts))
+        begins = np.cumsum(sizes) - sizes
+        most = np.floor(sizes * (1 - SIMILARITY) + 1e-6).astype(np.int64) + 1
+        return [[elements[order[a : a + min(m, size)]].view(np.int64) for a, m, size in zip(begins, most, sizes, strict=True)]]
+
+    keys = batches.map_texts(docs, ["node"], "text", [StructField("keys", ArrayType(LongType()))], choose)
+    return keys.select("node", F.explode("keys").alias("key"))
 
 
 def _links(members: DataFrame, pivots: DataFrame, docs: DataFrame) -> DataFrame:
@@ -167,18 +196,22 @@ def _with_pivots(bands: DataFrame) -> DataFrame:
 
 
 def _of_several_groups(keys: DataFrame, groups: DataFrame) -> DataFrame:
-    """(key, node, component) for keys whose texts are in more than one group."""
+    """(key, node, component) for keys whose texts are in more than one group.
+    Of keys with the same texts, one stays."""
     placed = keys.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    return placed.join(mixed.select("key"), "key")
+    mixed = placed.groupBy("key").agg(
+        F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("texts")
+    ).where("least < most")
+    return placed.join(mixed.groupBy("least", "most", "size", "texts").agg(F.min("key").alias("key")).select("key"), "key")
 
 
-def _rare_pivots(placed: DataFrame) -> DataFrame:
-    """Rows of ``placed``: for each key, a few texts of its smallest groups."""
+def _rare_pivots(placed: DataFrame, most: int) -> DataFrame:
+    """Rows of ``placed`` with a block number: for each key, up to ``most`` texts of
+    its smallest groups, in blocks that a task can hold."""
     sizes = placed.groupBy("key", "component").agg(F.count("*").alias("size"))
     order = Window.partitionBy("key").orderBy("size", "node")
-    ranked = placed.join(sizes, ["key", "component"]).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= FINE_PIVOTS)
-    return ranked.select("key", "node", "component")
+    ranked = placed.join(sizes, ["key", "component"]).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    return ranked.select("key", "node", "component", F.floor((F.col("rank") - 1) / BLOCK_PIVOTS).alias("block"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -208,17 +241,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     pivots = pairs.select("key", F.col("pivot").alias("node"), F.col("pivot").alias("component")).distinct()
     groups = components(_links(pairs.select("key", "node", F.col("node").alias("component")), pivots, compared))
     unsettled = _of_several_groups(bands.select(F.col("band").alias("key"), "node"), groups).select("node").distinct()
-    fields = [StructField("keys", ArrayType(LongType()))]
-    keys = batches.map_texts(compared.join(unsettled, "node", "left_semi"), ["node"], "text", fields, _fine_keys)
-    keys = storage.store(keys.select("node", F.explode("keys").alias("key")))
+    keys, most = storage.store(_rarest_runs(compared.join(unsettled, "node", "left_semi"))), BLOCK_PIVOTS // 4
     while True:
         placed = storage.store(_of_several_groups(keys, groups))
-        pivots = storage.store(_rare_pivots(placed))
-        links = _links(placed, pivots, compared)
-        if links.isEmpty():
+        if placed.isEmpty():
             break
-        groups = components(links.union(groups))
-        keys = placed.join(pivots, ["key", "node"], "left_anti").select("node", "key")
+        pivots = storage.store(_rare_pivots(placed, most))
+        in_block = F.xxhash64("key", "block").alias("key")
+        members = placed.join(pivots.select("key", "block").distinct(), "key").select(in_block, "node", "component")
+        groups = components(_links(members, pivots.select(in_block, "node", "component"), compared).union(groups))
+        keys, most = placed.join(pivots, ["key", "node"], "left_anti").select("node", "key"), 4 * most
     named = texts.join(groups, "node", "left").select("node", "doc_id", "copies", F.coalesce("component", "node").alias("component"))
     classes = named.groupBy("component").agg(F.min("doc_id").alias("class_id"), F.sum("copies").alias("class_size"))
     of_text = named.join(classes, "component").select("node", "class_id", "class_size")
