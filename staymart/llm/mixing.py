@@ -32,10 +32,17 @@ def form_of(text: Column) -> Column:
     return F.when(share("|") > 0.01, "table").when(share("#") + share("$") > 0.02, "symbols").otherwise("prose")
 
 
-def tempered(tokens: dict[str, int], power: float = 0.5) -> dict[str, float]:
-    """Target shares that lift rare values: tokens to a power, normalised."""
-    total = sum(n**power for n in tokens.values())
-    return {value: n**power / total for value, n in tokens.items()} if total else {}
+def tempered(tokens: DataFrame, most: int, power: float = 0.5) -> dict[str, float]:
+    """Target shares that lift rare values of (value, n): tokens to a power,
+    normalised over all values. The ``most`` largest have their own; the others'
+    are added up as that of REST."""
+    lifted = storage.cut_lineage(tokens.where("n > 0").select("value", F.pow("n", F.lit(power)).alias("lifted")))
+    total = lifted.agg(F.sum("lifted")).first()[0]
+    if not total:
+        return {REST: 1.0}
+    shares = {row["value"]: row["lifted"] / total for row in lifted.orderBy(F.desc("lifted"), "value").limit(most).collect()}
+    shares[REST] = shares.get(REST, 0.0) + max(1 - sum(shares.values()), 0.0)
+    return shares
 
 
 def rake(have: np.ndarray, codes: list[np.ndarray], targets: list[np.ndarray], budget: float, rounds: int = 200) -> np.ndarray:
@@ -66,7 +73,7 @@ def mix(
     missing dimension gets ``tempered`` shares. ``keep_share`` is the share of all
     tokens to keep. Values without a target, nulls included, count as one
     value; of a dimension without targets, the ``max_values`` largest stand for
-    themselves. Only counts by value and cell reach the driver. Documents
+    themselves, and the others share the sum of their targets. Only counts by value and cell reach the driver. Documents
     without tokens are never kept. A document's draw depends on its id and the
     seed alone, so repeated rows stay or go together.
     """
@@ -77,11 +84,7 @@ def mix(
         if targets and name in targets:
             shares[name] = {REST: 0.0} | targets[name]
         else:
-            largest = docs.groupBy(name).agg(F.sum("n_tokens").alias("n")).orderBy(F.desc("n"), name).limit(max_values).collect()
-            total = docs.agg(F.sum("n_tokens")).first()[0] or 0
-            tokens = {row[name]: row["n"] for row in largest}
-            tokens[REST] = tokens.get(REST, 0) + total - sum(tokens.values())
-            shares[name] = tempered(tokens) or {REST: 1.0}
+            shares[name] = tempered(docs.groupBy(F.col(name).alias("value")).agg(F.sum("n_tokens").alias("n")), max_values)
     cell = [F.when(F.col(n).isin([v for v in shares[n] if v != REST]), F.col(n)).otherwise(REST).alias(f"{n}_cell") for n in names]
     placed = docs.select("*", *cell)
     keys = [f"{n}_cell" for n in names]
