@@ -41,8 +41,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 
 def balance(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents drawn so that no source, language or form of text dominates."""
-    kept = mixing.mix(jobs.measured(docs), keep_share=0.5).where("kept").select("doc_id").distinct()
+    """Documents drawn so that no source or language dominates, and forms of text
+    keep their shares."""
+    kept = mixing.mix(jobs.measured(docs), keep_share=0.5, powers=jobs.MIX_POWERS).where("kept").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
 
 

@@ -17,6 +17,8 @@ from staymart.llm import (
 )
 
 TOXIC_FROM = 0.7
+#: The form of a text says little about its subject, so forms keep their shares.
+MIX_POWERS = {"topic": 1.0}
 
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -105,9 +107,9 @@ def document_licences(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def balanced_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Which documents to keep for half of all tokens with sources, languages
-    and forms of text evened out."""
-    return mixing.mix(measured(read(spark, source_dir, "documents")), keep_share=0.5)
+    """Which documents to keep for half of all tokens with sources and languages
+    evened out, and forms of text in their present shares."""
+    return mixing.mix(measured(read(spark, source_dir, "documents")), keep_share=0.5, powers=MIX_POWERS)
 
 
 def measured(docs: DataFrame) -> DataFrame:

@@ -64,13 +64,15 @@ def rake(have: np.ndarray, codes: list[np.ndarray], targets: list[np.ndarray], b
 
 
 def mix(
-    docs: DataFrame, keep_share: float, targets: dict[str, dict[str, float]] | None = None, max_values: int = 1000, seed: int = 1
+    docs: DataFrame, keep_share: float, targets: dict[str, dict[str, float]] | None = None, max_values: int = 1000, seed: int = 1,
+    powers: dict[str, float] | None = None,
 ) -> DataFrame:
     """One row per row of ``docs`` (doc_id, source, lang, topic, n_tokens), with
     probability and kept.
 
     ``targets`` has shares of tokens by value for source, lang and topic; a
-    missing dimension gets ``tempered`` shares. ``keep_share`` is the share of all
+    missing dimension gets ``tempered`` shares, with its power in ``powers`` if it
+    has one there; a power of 1 keeps the present shares. ``keep_share`` is the share of all
     tokens to keep. Values without a target, nulls included, count as one
     value; of a dimension without targets, the ``max_values`` largest stand for
     themselves, and the others share the sum of their targets. Only counts by value and cell reach the driver. Documents
@@ -84,7 +86,7 @@ def mix(
         if targets and name in targets:
             shares[name] = {REST: 0.0} | targets[name]
         else:
-            shares[name] = tempered(docs.groupBy(F.col(name).alias("value")).agg(F.sum("n_tokens").alias("n")), max_values)
+            shares[name] = tempered(docs.groupBy(F.col(name).alias("value")).agg(F.sum("n_tokens").alias("n")), max_values, (powers or {}).get(name, 0.5))
     cell = [F.when(F.col(n).isin([v for v in shares[n] if v != REST]), F.col(n)).otherwise(REST).alias(f"{n}_cell") for n in names]
     placed = docs.select("*", *cell)
     keys = [f"{n}_cell" for n in names]
