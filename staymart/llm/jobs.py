@@ -12,11 +12,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staymart import storage
 from staymart.llm import (
-    contamination, language, language_model, licences, mixing, secret_scan, text_duplicates, token_counts, toxicity, vector_duplicates,
+    contamination, hard_negatives, language, language_model, licences, mixing, repetition, secret_scan, text_duplicates, token_counts, token_files,
+    toxicity, vector_duplicates,
 )
 
 TOXIC_FROM = 0.7
+END_TOKEN = 2
 #: The form of a text says little about its subject, so forms keep their shares.
 MIX_POWERS = {"topic": 1.0}
 
@@ -30,9 +33,16 @@ def fold(doc_id: str, folds: int) -> Column:
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit(""))) % folds
 
 
+def tokenizer_file(name: str) -> str:
+    """The path of a file in the folder that TOKENIZER_DIR names."""
+    if "TOKENIZER_DIR" not in os.environ:
+        raise RuntimeError("set TOKENIZER_DIR to the folder that holds the vocabulary files")
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def vocabulary() -> list[bytes]:
-    """The byte-pair vocabulary in the folder that TOKENIZER_DIR names."""
-    return token_counts.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    """The byte-pair vocabulary's byte strings, by rank."""
+    return token_counts.read_vocabulary(tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
 def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -116,3 +126,31 @@ def measured(docs: DataFrame) -> DataFrame:
     """The columns that mixing needs, with the form of a text as its topic."""
     text = F.col("text")
     return docs.select("doc_id", "source", "lang", mixing.form_of(text).alias("topic"), mixing.tokens_of(text).alias("n_tokens"))
+
+
+def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write every document's token ids to packed files in the shared folder, and
+    read them back: where each document begins, how long it is, and a checksum."""
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    files = token_files.write_tokens(read(spark, source_dir, "documents"), definition, storage.run_folder(spark, "tokens"), END_TOKEN)
+    return token_files.read_tokens(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words in every document (doc_id, text): how many, the
+    longest one, and digests of all runs and of the text without repeats."""
+    found = repetition.collapse_runs(docs, ["doc_id"])
+    ranked = F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"]))
+    longest = F.array_max(ranked)
+    start, length, period = -longest["col2"], longest["length"], -longest["col3"]
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), length.alias("length"), period.alias("period"),
+        F.floor(length * 1000 / period).alias("exponent_milli"), F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def hard_negatives_of(vectors: DataFrame) -> DataFrame:
+    """Hard negatives of every hundredth vector (vec_id, embedding, label)."""
+    return hard_negatives.mine(vectors, F.col("vec_id") % 100 == 0)
