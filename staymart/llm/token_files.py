@@ -76,7 +76,7 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         count = PACKED[selector][0]
         size = 1 << count.bit_length() - 1
         run = np.maximum(widest[size][:, :BLOCK], widest[size][:, count - size : count - size + BLOCK])
-        choice = np.where(run <= selector, np.uint8(selector), choice)
+        np.copyto(choice, np.uint8(selector), where=run <= selector)
     # Every block moves on by the ids of its next word, all blocks at once.
     step, place, steps = np.arange(blocks), np.zeros(blocks, np.int64), []
     ends = np.minimum(len(ids) - step * BLOCK, BLOCK)
@@ -93,8 +93,10 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for selector in np.unique(selectors):
         count, bits = PACKED[selector] if selector != ESCAPE else (1, 60)
         at = np.flatnonzero(selectors == selector)
+        place, packed = (of_block * grid.shape[1] + begin)[at], words[at]
         for k in range(count):
-            words[at] |= grid[of_block[at], begin[at] + k] << np.uint64(k * bits)
+            packed |= grid.ravel()[place + k] << np.uint64(k * bits)
+        words[at] = packed
     return words, np.searchsorted(of_block, np.arange(blocks))
 
 
@@ -149,7 +151,8 @@ class TextEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.after_space = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
         self.after_space[[i for token, i in vocabulary.items() if token[:1] == BYTE_SPACE]] = True
-        self.forget()
+        self.places = Places()
+        self.ids, self.ends, self.uneven = np.zeros(0, np.uint32), np.zeros(1, np.int64), np.zeros(0, bool)
 
     @classmethod
     def of(cls, definition: str) -> TextEncoder:
@@ -159,9 +162,12 @@ class TextEncoder:
             _encoders[name] = cls(definition)
         return _encoders[name]
 
-    def forget(self) -> None:
-        self.places = Places()
-        self.ids, self.ends, self.uneven = np.zeros(0, np.uint32), np.zeros(1, np.int64), np.zeros(0, bool)
+    def _forget_after(self, most: int) -> None:
+        """Keep the pieces met first, common ones among them."""
+        if len(self.places) > most:
+            for _ in range(len(self.places) - most):
+                self.places.popitem()
+            self.ids, self.ends, self.uneven = self.ids[: self.ends[most]], self.ends[: most + 1], self.uneven[:most]
 
     def _whole(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(one.ids, np.uint32) for one in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -192,8 +198,7 @@ class TextEncoder:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids, and how many each text has."""
-        if len(self.places) > CACHED_WORDS:
-            self.forget()
+        self._forget_after(CACHED_WORDS)
         whole = [not self.by_word or "\0" in text or any(token in text for token in self.special) for text in texts]
         at, bounds = self._places([[] if alone else text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0") for text, alone in zip(texts, whole, strict=True)])
         again = np.unique(np.searchsorted(bounds, np.flatnonzero(self.uneven[at]), "right") - 1)

@@ -36,11 +36,14 @@ def test_small_ids_share_words():
     assert len(words) == 17
 
 
-def test_ids_of_words_equal_ids_of_texts(definition):
-    """Texts are put together from made-up odd pieces."""
+def test_ids_of_words_equal_ids_of_texts(definition, monkeypatch):
+    """Texts are put together from made-up odd pieces; few words are remembered."""
+    monkeypatch.setattr(token_files, "CACHED_WORDS", 50)
     chance = random.Random(1)
     texts = ["".join(chance.choice(ODD) for _ in range(chance.randint(0, 12))) for _ in range(20_000)]
-    ids, sizes = token_files.TextEncoder(definition).encode(texts)
+    encoder = token_files.TextEncoder(definition)
+    parts = [encoder.encode(texts[i : i + 1000]) for i in range(0, len(texts), 1000)]
+    ids, sizes = (np.concatenate(part) for part in zip(*parts, strict=True))
     ends = np.cumsum(sizes)
     whole = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
     assert [ids[end - size : end].tolist() for end, size in zip(ends, sizes, strict=True)] == [one.ids for one in whole]
