@@ -13,17 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart import storage
-from staymart.plans import clean, geo, gold, history, insights, landing, market, models, quality, silver
+from staymart.plans import clean, geo, gold, history, insights, landing, market, models, quality, reports, silver
 from staymart.plans.clean import CleanModel
 from staymart.sources import files
 from staymart.sources.tables import RawTables
 
 
-# Silver repeats each listing's long texts on every one of its days, so its
-# files are capped by rows to keep every reader task's share small.
-SILVER_ROWS_PER_FILE = 20_000
-
-
 def _parts(spark: SparkSession, source_dir: str) -> gold.SilverParts:
     raw = RawTables(spark, source_dir)
     return gold.SilverParts(raw.listings, raw.calendar, raw.shapes)
@@ -42,8 +37,8 @@ def build_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = RawTables(spark, source_dir)
     table = silver.build_silver(raw.listings, raw.calendar, silver.build_boundaries(raw.shapes))
     path = f"{storage.run_folder(spark, 'silver')}/silver"
-    files.overwrite_table(table, path, partition_by=["city"], max_records_per_file=SILVER_ROWS_PER_FILE)
-    return spark.read.parquet(path).select(*silver.silver_columns())
+    files.overwrite_table(table, path, partition_by=["city"])
+    return files.read_by_city(spark, path, table.schema).select(*silver.silver_columns())
 
 
 # ---------------------------------------------------------------- gold
@@ -122,7 +117,7 @@ def clean_listing_days(spark: SparkSession, source_dir: str) -> DataFrame:
     table = _clean(spark, source_dir).table()
     path = f"{storage.run_folder(spark, 'clean')}/clean_listing_days"
     files.overwrite_table(table, path, partition_by=["city"])
-    return spark.read.parquet(path).select(*clean.CLEAN_COLUMNS)
+    return files.read_by_city(spark, path, table.schema).select(*clean.CLEAN_COLUMNS)
 
 
 # ---------------------------------------------------------------- analyses of the clean table
@@ -212,9 +207,26 @@ def superhost_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.superhost_comparison(_clean(spark, source_dir))
 
 
+def unbookable_nights(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.unbookable_nights(_clean(spark, source_dir))
+
+
+def investment_opportunities(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.investment_opportunities(_clean(spark, source_dir))
+
+
+def refresh_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the clean table and the standard reports; return their row counts."""
+    return reports.refresh_reports(spark, _clean(spark, source_dir), storage.run_folder(spark, "reports"))
+
+
 # ---------------------------------------------------------------- listing-level market analyses
 
 
+def feature_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return market.feature_correlations(_listing_level(spark, source_dir))
+
+
 def amenity_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
     return market.amenity_frequency(_listing_level(spark, source_dir))
 

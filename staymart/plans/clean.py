@@ -178,6 +178,21 @@ class CleanModel:
         model._hold(files.read_by_city(spark, f"{root}/listings"), days, days.select("city", "listing_id", "date", "available"))
         return model
 
+    @classmethod
+    def of_table(cls, table: DataFrame, listings_path: str) -> CleanModel:
+        """The model of a stored clean listing-day table, as ``table()`` gives it.
+
+        Listing columns are the same on all of a listing's days. They are taken
+        out once, to ``listings_path``, so that analyses needn't read them per day.
+        """
+        keys = ["city", "listing_id"]
+        one = table.groupBy(*keys).agg(F.first(F.struct(*CLEAN_LISTING_COLUMNS)).alias("listing")).select(*keys, "listing.*")
+        files.overwrite_table(one, listings_path, partition_by=["city"])
+        model = cls.__new__(cls)
+        days = table.select(*keys, *CLEAN_DAY_COLUMNS)
+        model._hold(files.read_by_city(table.sparkSession, listings_path, one.schema), days, days.select(*keys, "date", "available"))
+        return model
+
     @property
     def availability(self) -> DataFrame:
         """(city, listing_id, date, available) of every clean-eligible listing-day.

@@ -12,7 +12,7 @@ it is an upper bound on bookings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymart.functions import dates, parse
@@ -371,3 +371,99 @@ def superhost_comparison(model: CleanModel) -> DataFrame:
         mean_double("price").alias("mean_price"),
         safe_ratio(F.sum("unavailable_days"), F.sum("days")).alias("occupancy"),
     )
+
+
+def unbookable_nights(model: CleanModel) -> DataFrame:
+    """Gaps between two stays that no guest can book, and the revenue missed.
+
+    A gap is a run of consecutive available days with an unavailable day right
+    before and right after it; runs beside a missing day are none. A stay may
+    arrive on any day, takes that day's minimum nights (1 if unknown or less), and
+    must leave by the day after the gap. So a gap is unbookable when even the
+    earliest possible departure, over all its days, comes later than that.
+    """
+    by_listing = Window.partitionBy("city", "listing_id").orderBy("date")
+    day = F.unix_date("date")
+
+    def taken(step: int) -> Column:
+        """Whether the day before (-1) or after (1) is there and unavailable."""
+        beside = F.lead if step > 0 else F.lag
+        return F.coalesce((beside(day).over(by_listing) == day + step) & (beside("available").over(by_listing) == 0), F.lit(False))
+
+    days = model.days.select("city", "listing_id", "date", "available", "adjusted_price", "minimum_nights")
+    days = days.withColumns({"opens": taken(-1), "closes": taken(1)}).where("available = 1")
+    needed = F.greatest(F.coalesce("minimum_nights", F.lit(1)), F.lit(1)).cast("long")
+    gaps = (
+        days.withColumn("run", day - F.row_number().over(by_listing))
+        .groupBy("city", "listing_id", "run")
+        .agg(
+            F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.count(F.lit(1)).cast("int").alias("nights"),
+            F.max("opens").alias("opens"), F.max("closes").alias("closes"), F.min(day + needed).alias("departure"),
+            F.coalesce(F.sum("adjusted_price"), F.lit(0)).alias("adjusted"), count_where(F.col("adjusted_price").isNull()).alias("others"),
+        )
+        .where(F.col("opens") & F.col("closes") & (F.col("departure") > F.unix_date("end_date") + 1))
+    )
+    hosts = model.listing_rows.select("city", "listing_id", "host_id", "price")
+    missed = F.col("adjusted") + F.coalesce("price", F.lit(0)) * F.col("others").cast("decimal(9,0)")
+    return gaps.join(hosts, ["city", "listing_id"]).select(
+        "city", "listing_id", "host_id", "start_date", "end_date", "nights", missed.cast("decimal(22,2)").alias("missed_revenue")
+    )
+
+
+def exact_ratio(numerator: Column, denominator: Column) -> Column:
+    """A fraction of whole numbers as a value that orders and compares exactly.
+
+    Long division gives the whole part and 27 decimals, in pieces that fit a
+    long. Different fractions with denominators below nine billion differ there.
+    """
+    def quotient(whole: Column) -> Column:
+        return F.call_function("div", whole, denominator)
+
+    pieces, rest = [quotient(numerator)], numerator % denominator
+    for _ in range(3):
+        scaled = rest * F.lit(1_000_000_000)
+        pieces.append(quotient(scaled))
+        rest = scaled % denominator
+    return F.struct(*(piece.alias(f"part_{i}") for i, piece in enumerate(pieces)))
+
+
+def investment_opportunities(model: CleanModel) -> DataFrame:
+    """Neighbourhoods and room types of each city, ranked by what a listing there
+    earns per calendar day.
+
+    Unavailable days count as sold, blocked ones among them, so earnings are an
+    upper bound. Days are reduced per listing and month before they meet the
+    listings' attributes.
+    """
+    sold = F.col("available") == 0
+    months = (
+        model.days.groupBy("city", "listing_id", F.trunc("date", "month").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("days"), count_where(sold).alias("sold"), count_where(sold & F.col("adjusted_price").isNotNull()).alias("adjusted_days"),
+            F.coalesce(F.sum(F.when(sold, F.col("adjusted_price"))), F.lit(0)).alias("adjusted"),
+        )
+        .groupBy("city", "listing_id")
+        .agg(F.collect_list(F.struct("month", "days", "sold", "adjusted_days", "adjusted")).alias("months"))
+    )
+    listings = model.listing_rows.select("city", "listing_id", "neighbourhood", "room_type", "price")
+    rows = months.join(listings, ["city", "listing_id"]).select("city", "neighbourhood", "room_type", "price", F.posexplode("months").alias("place", "m"))
+    others = F.col("m.sold") - F.col("m.adjusted_days")
+    cents = (F.col("m.adjusted") + F.coalesce("price", F.lit(0)) * others.cast("decimal(9,0)")) * 100
+    group = ["city", "neighbourhood", "room_type"]
+    groups = (
+        rows.groupBy(*group, "m.month")
+        .agg(
+            count_where(F.col("place") == 0).alias("listings"), F.sum("m.days").alias("days"), F.sum("m.sold").alias("sold"), F.sum(cents.cast("long")).alias("cents"),
+            F.sum(F.when(F.col("price").isNull(), F.col("m.adjusted_days")).otherwise(F.col("m.sold"))).alias("priced"),
+        )
+        .groupBy(*group)
+        .agg(*(F.sum(name).alias(name) for name in ("listings", "days", "sold", "cents", "priced")), F.min(F.col("cents") / 100 / F.col("days")).alias("weakest_month_yield"))
+    )
+    city = Window.partitionBy("city")
+    day_yield = F.col("cents") / 100 / F.col("days")
+    city_yield = F.sum("cents").over(city) / 100 / F.sum("days").over(city)
+    rank = F.rank().over(city.orderBy(exact_ratio(F.col("cents"), F.col("days")).desc()))
+    return groups.select(
+        *group, "listings", "days", safe_ratio(F.col("sold"), F.col("days")).alias("occupancy"), F.try_divide(F.col("cents") / 100, F.col("priced").cast("double")).alias("night_price"),
+        day_yield.alias("day_yield"), "weakest_month_yield", F.try_divide(day_yield, city_yield).alias("yield_index"), rank.alias("rank"),
+    )

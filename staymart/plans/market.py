@@ -5,11 +5,14 @@ These read only the listings table (see :func:`staymart.plans.clean.listing_leve
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymart.functions import parse
 from staymart.operators.relational import count_where, mean_double, safe_ratio, top_per_group
+from staymart.sources.tables import REVIEW_SCORES
 
 ROOM_TYPE_COLUMNS = {
     "Entire home/apt": "entire_home_apt",
@@ -80,7 +83,7 @@ def stratified_listing_sample(listings: DataFrame, seed: int = 7, fraction: floa
     return listings.where(u < fraction).select("city", "id", "room_type", "price", "neighbourhood_cleansed")
 
 
-COORDINATE = "decimal(24,20)"  # holds every digit of a coordinate, so it is rounded once
+COORDINATE = "decimal(38,20)"  # holds every digit of a coordinate, so it is rounded once
 
 
 def duplicate_listing_groups(listings: DataFrame) -> DataFrame:
@@ -95,8 +98,8 @@ def duplicate_listing_groups(listings: DataFrame) -> DataFrame:
         F.col("host_id").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     ).select(
         "city", "id", "host_id", "room_type",
-        F.round(F.col("latitude").cast(COORDINATE), 3).alias("lat3"),
-        F.round(F.col("longitude").cast(COORDINATE), 3).alias("lon3"),
+        F.round(F.col("latitude").try_cast(COORDINATE), 3).alias("lat3"),
+        F.round(F.col("longitude").try_cast(COORDINATE), 3).alias("lon3"),
     )
     key = ["city", "host_id", "room_type", "lat3", "lon3"]
     groups = keyed.groupBy(*key).agg(F.min("id").alias("group_id"), F.count(F.lit(1)).alias("group_size")).where(
@@ -260,3 +263,31 @@ def approx_distinct_listings(calendar: DataFrame, rsd: float = 0.01) -> DataFram
     return dated.groupBy("city", F.year("date").alias("year"), F.month("date").alias("month")).agg(
         F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("listing_id", rsd).alias("listings")
     )
+
+
+def bathrooms(text: Column) -> Column:
+    """The number that a bathroom text begins with ('1.5 shared baths'), else 0.5 for a half-bath."""
+    number = F.regexp_extract(text, r"^([0-9]+(\.[0-9]+)?)", 1)
+    return F.when(number != "", number.try_cast("double")).when(F.lower(text).contains("half-bath"), 0.5)
+
+
+FEATURES = ["accommodates", "amenities", "bathrooms", "bedrooms", "beds", "number_of_reviews", "price", *sorted(REVIEW_SCORES)]
+
+
+def feature_correlations(listings: DataFrame) -> DataFrame:
+    """Per city and pair of numeric features: listings with both, and their correlation.
+
+    Every listing gives one narrow row per pair, which is added up before the only
+    shuffle. A listing without one of the values doesn't count for the pair. The
+    correlation is NULL where a feature is constant.
+    """
+    derived = {"amenities": F.when(F.col("amenities").isNotNull(), F.size("amenities")), "bathrooms": bathrooms(F.col("bathrooms_text"))}
+    values = listings.select("city", *(derived.get(name, F.col(name)).cast("double").alias(name) for name in FEATURES))
+    pairs = [F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), F.col(a).alias("a"), F.col(b).alias("b")) for a, b in combinations(FEATURES, 2)]
+    rows = values.select("city", F.explode(F.array(*pairs)).alias("pair")).select("city", "pair.*")
+    spread = F.sqrt(F.regr_sxx("a", "b")) * F.sqrt(F.regr_syy("a", "b"))
+    correlation = F.try_divide(F.regr_sxy("a", "b"), spread)
+    return rows.groupBy("city", "feature_a", "feature_b").agg(
+        count_where(F.col("a").isNotNull() & F.col("b").isNotNull()).alias("listings"),
+        F.when(correlation.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), correlation))).alias("correlation"),
+    )

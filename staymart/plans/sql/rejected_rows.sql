@@ -6,7 +6,8 @@ WITH features AS (
 ),
 lr AS (
     SELECT 'listing' AS source, l.city, l.id AS listing_id, CAST(NULL AS VARCHAR) AS date,
-           CASE WHEN NOT EXISTS (SELECT 1 FROM calendar c WHERE c.city = l.city AND c.listing_id = l.id) THEN 'no_calendar'
+           CASE WHEN NOT EXISTS (SELECT 1 FROM calendar c WHERE c.city = l.city AND c.listing_id = l.id
+                                 AND regexp_full_match(c.date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(c.date, '%Y-%m-%d') IS NOT NULL) THEN 'no_calendar'
                 WHEN NOT EXISTS (SELECT 1 FROM features f WHERE f.city = l.city AND f.neighbourhood = l.neighbourhood_cleansed) THEN 'no_boundary'
                 WHEN l.host_id IS NULL THEN 'no_host' END AS reason
     FROM listings l

@@ -7,9 +7,16 @@ Spark's overwrite deletes the target before the job reads its input.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
+import csv
+from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
+from urllib.parse import quote, unquote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # GeoJSON boundary files: only these fields are read. ``coordinates`` is kept
@@ -62,6 +69,57 @@ def read_multiline_csv(spark: SparkSession, path: str | Sequence[str]) -> DataFr
     )
 
 
+HEADER_BYTES = 1 << 20
+
+
+def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The files under some folders: path (as readers take it), source_file (as
+    Spark reports it for rows), source_version (when it was last changed). Empty
+    files are left out."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    return found.select("path", F.col("_metadata.file_path").alias("source_file"), F.col("modificationTime").alias("source_version"))
+
+
+def _first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        paths, names = batch.column("path").to_pylist(), []
+        for path in paths:
+            scheme, _, rest = path.rpartition(":")
+            address = quote(path, safe=":/@") if scheme not in ("", "file") else "file:///" + quote(rest.lstrip("/"))
+            system, inner = FileSystem.from_uri(address)
+            with system.open_input_stream(inner) as file:
+                text = file.read(HEADER_BYTES).decode("utf-8-sig", "replace")
+            names.append(next(csv.reader(text.splitlines()), []))
+        yield pa.RecordBatch.from_arrays([pa.array(paths), pa.array(names, pa.list_(pa.string()))], names=["path", "names"])
+
+
+def read_csv_files(spark: SparkSession, paths: Sequence[str], multiline: bool) -> DataFrame:
+    """Headed CSV files whose columns may stand in different orders; all text.
+
+    Files with equal headers are read in one scan, and the scans are united by
+    column name, so the plan grows with the number of different headers and not
+    with the number of files. Adds source_file and source_version.
+    """
+    listed = spark.createDataFrame([(path,) for path in paths], "path string")
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for row in listed.mapInArrow(_first_lines, "path string, names array<string>").collect():
+        groups.setdefault(tuple(row["names"]), []).append(row["path"])
+    scans = []
+    for names, members in sorted(groups.items()):
+        schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
+        rows = spark.read.schema(schema).csv(
+            members, header=True, multiLine=multiline, quote='"', escape='"',
+            ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, mode="PERMISSIVE",
+        )
+        scans.append(with_source(rows))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)
+
+
+def with_source(rows: DataFrame) -> DataFrame:
+    """Rows of landed files with source_file and source_version, which say where they are from."""
+    return rows.select("*", F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.file_modification_time").alias("source_version"))
+
+
 def read_csv(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """Headed CSV with one record per line; all text; splittable."""
     return spark.read.csv(
@@ -88,9 +146,12 @@ def read_parquet(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}")
 
 
-def read_by_city(spark: SparkSession, path: str) -> DataFrame:
-    """A table partitioned by city. City names stay text, also those made of digits."""
-    stored = spark.read.parquet(path).schema
+def read_by_city(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """A table partitioned by city. City names stay text, also those made of digits.
+
+    Pass the schema where the table may hold no file yet.
+    """
+    stored = schema or spark.read.parquet(path).schema
     return spark.read.schema(T.StructType([T.StructField("city", T.StringType()) if f.name == "city" else f for f in stored])).parquet(path)
 
 
@@ -110,19 +171,14 @@ def overwrite_table(
     path: str,
     partition_by: Sequence[str] = (),
     format: str = "parquet",
-    max_records_per_file: int | None = None,
 ) -> None:
     """Replace the data and the schema stored at a path.
 
     With Delta, pass ``format="delta"``; ``overwriteSchema`` is set for it.
     Rows are first gathered by the partition columns, so that files follow the
     data's size: a large partition is split, a small one gets one file.
-    ``max_records_per_file`` caps file size for wide tables, so that no reader
-    task gets one huge file.
     """
     writer = gathered(df, partition_by).write.format(format).mode("overwrite")
-    if max_records_per_file:
-        writer = writer.option("maxRecordsPerFile", max_records_per_file)
     if format == "delta":
         writer = writer.option("overwriteSchema", "true")
     if partition_by:
@@ -130,6 +186,34 @@ def overwrite_table(
     writer.save(path)
 
 
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], chosen: Sequence[tuple[str, ...]]) -> None:
+    """Replace the chosen partitions of a table by the rows of ``df``, which has no others.
+
+    ``chosen`` lists their values of ``partition_by``. Files of other partitions
+    are not touched. Partitions that get no row are emptied: Spark's dynamic
+    overwrite alone would leave their old rows.
+    """
+    before = _partition_files(df, path, partition_by, chosen)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    left = before & _partition_files(df, path, partition_by, chosen)
+    for folder in {file.rpartition("/")[0] for file in left}:
+        df.sparkSession.createDataFrame([], df.drop(*partition_by).schema).write.mode("overwrite").parquet(unquote(folder))
+
+
+def _partition_files(df: DataFrame, path: str, partition_by: Sequence[str], chosen: Sequence[tuple[str, ...]]) -> set[str]:
+    """The files that hold rows of the chosen partitions. No column is read."""
+    keys = T.StructType([df.schema[name] for name in partition_by])
+    try:
+        stored = df.sparkSession.read.schema(keys).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return set()
+    wanted = df.sparkSession.createDataFrame(list(chosen), keys)
+    found = stored.select(*partition_by, F.col("_metadata.file_path").alias("_stored_in")).distinct().join(wanted, list(partition_by), "left_semi")
+    return {row["_stored_in"] for row in found.collect()}
+
+
 def replace_table(
     df: DataFrame, name: str, location: str, format: str = "parquet", partition_by: Sequence[str] = ()
 ) -> DataFrame:

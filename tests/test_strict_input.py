@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from staymart.functions import geometry, parse
 from staymart.operators.spatial import haversine_km, nearest_neighbours
-from staymart.plans import landing, market, models, refresh
+from staymart.plans import clean, landing, market, models, quality
 from staymart.sources import files
+from tests import fixtures
 
 
 def one(spark, expression, value, type_name="string"):
@@ -70,8 +71,9 @@ def test_emptied_city_keeps_no_old_rows(spark, tmp_path):
     path = str(tmp_path / "fact")
     fact = spark.createDataFrame([(1, "New Town"), (2, "B")], "n int, city string")
     files.overwrite_table(fact, path, partition_by=["city"])
-    refresh._empty_partitions(fact, path, ["New Town"])
-    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(2, "B")]
+    changed = spark.createDataFrame([(3, "C")], "n int, city string")
+    files.replace_partitions(changed, path, ["city"], [("New Town",), ("C",), ("never there",)])
+    assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [(2, "B"), (3, "C")]
 
 
 def test_neighbours_of_a_stray_point_and_of_a_crowd(spark):
@@ -83,3 +85,20 @@ def test_neighbours_of_a_stray_point_and_of_a_crowd(spark):
     exact = {r["id"]: sorted(r["ds"])[:2] for r in pairs.groupBy("id").agg(F.collect_list("d").alias("ds")).collect()}
     assert len(found) == 800
     assert all(abs(found[i, k + 1] - d) < 1e-9 for i, ds in exact.items() for k, d in enumerate(ds))
+
+
+def test_listing_with_only_invalid_dates_is_rejected(spark):
+    days = fixtures.calendar(spark).where("listing_id <> '5'")
+    invalid = days.limit(1).withColumns({"listing_id": F.lit("5"), "city": F.lit("A"), "date": F.lit("2025-02-29")})
+    found = quality.rejected_rows(fixtures.listings(spark), days.unionByName(invalid), fixtures.shapes(spark))
+    assert [row["reason"] for row in found.where("source = 'listing' and listing_id = '5'").collect()] == ["no_calendar"]
+
+
+def test_impossible_coordinates_stop_nothing(spark):
+    listings = fixtures.listings(spark).withColumns({"latitude": F.lit("12345.6"), "longitude": F.lit("1e300")})
+    assert market.duplicate_listing_groups(clean.listing_level(listings)).count() >= 0
+
+
+def test_cities_named_by_digits_stay_text(spark, tmp_path):
+    files.overwrite_table(spark.createDataFrame([("007", 1), ("12", 2)], "city string, n int"), str(tmp_path / "t"), partition_by=["city"])
+    assert sorted(row["city"] for row in files.read_by_city(spark, str(tmp_path / "t")).collect()) == ["007", "12"]
