@@ -1,10 +1,12 @@
 """Near-duplicate vectors by spherical k-means cells and blocked products.
 
-Every distinct direction belongs to the cell of its nearest centre, and visits
-each other cell whose border lies within reach of the similarity threshold, so
-every pair above it meets in the cell of each of its two members. Cells are cut
-into blocks of bounded size, pairs of blocks are compared by matrix products,
-and each task returns counts and a spanning forest instead of pairs.
+Every distinct vector belongs to the cell of its nearest centre, and visits each
+other cell whose border lies within reach of the similarity threshold, so every
+pair above it meets in the cell of each of its two members. Small cells are packed
+into groups and large ones cut, so that a vector travels once to each group that
+it visits and not once to each cell. Each task compares a group's own vectors with
+a bounded number of visitors by matrix products, block by block, and returns
+counts and a spanning forest instead of pairs.
 """
 
 from __future__ import annotations
@@ -13,8 +15,8 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from staymart import storage
 from staymart.llm.components import components
 
 BLOCK_ROWS = 2048
+GROUP_ROWS = 16_384
 SAMPLE_ROWS = 20_000
 MOST_CELLS = 1024
 ROWS_PER_CELL = 1000
@@ -41,8 +44,8 @@ def fit_centres(vectors: np.ndarray, cells: int, rounds: int = 8, seed: int = 3)
     return centres
 
 
-def _cells_to_visit(vectors: np.ndarray, centres: np.ndarray, distances: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows, cells and whether the cell is the row's own.
+def _cells_to_visit(vectors: np.ndarray, centres: np.ndarray, distances: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's own cell, and for every row and cell whether it visits it.
 
     A vector within ``reach`` of y that lies on the far side of the plane
     between two centres keeps y within ``reach`` of that plane.
@@ -50,8 +53,21 @@ def _cells_to_visit(vectors: np.ndarray, centres: np.ndarray, distances: np.ndar
     nearness = vectors @ centres.T
     own = nearness.argmax(axis=1)
     slack = nearness[np.arange(len(own)), own][:, None] - nearness
-    rows, cells = np.nonzero(slack <= reach * distances[own] + 1e-9)
-    return rows, cells, cells == own[rows]
+    return own, slack <= reach * distances[own] + 1e-9
+
+
+def _groups(sizes: dict[int, int], cells: int) -> list[list[int]]:
+    """For every cell, the numbers of the groups that hold its own vectors: one
+    group shared with other cells, or several where the cell is large."""
+    groups, number, held = [], 0, 0
+    for cell in range(cells):
+        size = sizes.get(cell, 0)
+        if held and held + size > GROUP_ROWS:
+            number, held = number + 1, 0
+        parts = max(1, -(-size // GROUP_ROWS))
+        groups.append(list(range(number, number + parts)))
+        number, held = (number + parts, 0) if parts > 1 else (number, held + size)
+    return groups
 
 
 def _forest(linked: np.ndarray) -> np.ndarray:
@@ -79,7 +95,9 @@ def near_duplicates(vectors: DataFrame, similarity: float = 0.95) -> DataFrame:
     with equal vectors are compared once, whatever their number. The centres
     are fitted on at most SAMPLE_ROWS vectors; all are compared.
     """
-    rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
+    kind = vectors.schema["embedding"].dataType.elementType.simpleString()
+    kind = kind if kind == "float" else "double"
+    rows = vectors.select("vec_id", F.col("embedding").cast(f"array<{kind}>").alias("vector"))
     usable = F.col("vector").isNotNull() & ~F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = F.coalesce(usable, F.lit(False)) & F.exists("vector", lambda x: x != 0)
     rows = storage.cut_lineage(rows.select("vec_id", F.when(usable, F.col("vector")).alias("vector")))
@@ -112,42 +130,60 @@ def _compared(distinct: DataFrame, n: int, similarity: float) -> DataFrame:
     sample /= np.linalg.norm(sample, axis=1, keepdims=True)
     centres = fit_centres(sample, max(1, min(MOST_CELLS, n // ROWS_PER_CELL)))
     distances = np.linalg.norm(centres[:, None] - centres[None], axis=2) if len(centres) * len(centres) * centres.shape[1] <= 1 << 26 else np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))
-    shared = distinct.sparkSession.sparkContext.broadcast((centres, distances))
     reach = math.sqrt(max(0.0, 2 - 2 * similarity))
+    context = distinct.sparkSession.sparkContext
+    shared = context.broadcast((centres, distances))
+
+    def units(column: pa.Array, rows: int) -> np.ndarray:
+        vector = column.flatten().to_numpy().astype(float).reshape(rows, -1)
+        return vector / np.linalg.norm(vector, axis=1, keepdims=True)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin in range(0, len(batch), BLOCK_ROWS):
                 part = batch.slice(begin, BLOCK_ROWS)
-                vector = part.column(1).flatten().to_numpy().reshape(len(part), -1)
-                unit = vector / np.linalg.norm(vector, axis=1, keepdims=True)
-                rows, cells, own = _cells_to_visit(unit, *shared.value, reach)
-                unit_rows = pa.array(list(unit))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(rows)), unit_rows.take(pa.array(rows)), part.column(2).take(pa.array(rows)), pa.array(cells), pa.array(own)],
-                    names=["node", "unit", "copies", "cell", "own"],
-                )
-
-    placed = distinct.select("node", "vector", "copies").mapInArrow(place, "node long, unit array<double>, copies long, cell long, own boolean")
+                own, visits = _cells_to_visit(units(part.column(1), len(part)), *shared.value, reach)
+                offsets = np.append(0, np.cumsum(visits.sum(axis=1))).astype(np.int32)
+                cells = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.nonzero(visits)[1].astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(own.astype(np.int32)), cells], names=["node", "vector", "copies", "own", "cells"])
+
+    kind = distinct.schema["vector"].dataType.simpleString()
+    placed = distinct.select("node", "vector", "copies").mapInArrow(place, f"node long, vector {kind}, copies long, own int, cells array<int>")
     placed = storage.cut_lineage(placed)
-    sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    placed = placed.join(F.broadcast(sizes), "cell").withColumn("block", block)
-    every = F.sequence(F.lit(0), F.col("blocks") - 1)
-    left = placed.where("own").select("cell", F.col("block").alias("i"), F.explode(every).alias("j"), F.lit(True).alias("home"), "node", "unit", "copies")
-    right = placed.select("cell", F.explode(every).alias("i"), F.col("block").alias("j"), F.lit(False).alias("home"), "node", "unit", "copies")
-
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        home, others = group[group.home], group[~group.home]
-        if home.empty or others.empty:
-            return pd.DataFrame({"node": [], "links": [], "root": []}, dtype="int64")
-        cosine = np.stack(home.unit) @ np.stack(others.unit).T
-        linked = cosine >= similarity
-        ids, other_ids = home.node.to_numpy(), others.node.to_numpy()
-        counts = (linked & (ids[:, None] != other_ids)) @ others.copies.to_numpy()
-        nodes, label = np.concatenate([ids, other_ids]), _forest(linked)
-        inside = label < len(nodes)
-        out = pd.DataFrame({"node": nodes[inside], "links": np.concatenate([counts, np.zeros(len(others), np.int64)])[inside], "root": nodes[label[inside]]})
-        return out[(out.links > 0) | (out.node != out.root)]
-
-    return left.unionByName(right).groupBy("cell", "i", "j").applyInPandas(compare, "node long, links long, root long")
+    groups = _groups({row["own"]: row["count"] for row in placed.groupBy("own").count().collect()}, len(centres))
+    groups_of = F.array(*(F.array(*map(F.lit, group)) for group in groups))
+    own_groups = F.get(groups_of, F.col("own"))
+    home = F.get(own_groups, F.pmod(F.xxhash64("node"), F.size(own_groups)).cast("int"))
+    visited = F.array_distinct(F.flatten(F.transform("cells", lambda cell: F.get(groups_of, cell))))
+    visitors = placed.select("node", "vector", "copies", F.explode(visited).alias("group"))
+    blocks = {row["group"]: -(-row["count"] // GROUP_ROWS) for row in visitors.groupBy("group").count().collect()}
+    blocks_of = F.array(*(F.lit(blocks.get(group, 1)) for group in range(groups[-1][-1] + 1)))
+    own = placed.select("node", "vector", "copies", home.alias("group"), F.lit(True).alias("home"))
+    own = own.select("*", F.explode(F.sequence(F.lit(0), F.get(blocks_of, F.col("group")) - 1)).alias("block"))
+    block = F.pmod(F.xxhash64("node"), F.get(blocks_of, F.col("group"))).cast("int")
+    visitors = visitors.select("*", F.lit(False).alias("home"), block.alias("block"))
+
+    def compare(group: pa.Table) -> pa.Table:
+        side = group.column("home").combine_chunks()
+        (ids, copies, unit), (other_ids, other_copies, other) = (
+            (part.column("node").to_numpy(), part.column("copies").to_numpy(), units(part.column("vector").combine_chunks(), len(part)) if len(part) else np.zeros((0, centres.shape[1])))
+            for part in (group.filter(side), group.filter(pc.invert(side)))
+        )
+        counts, found = np.zeros(len(ids), np.int64), []
+        short, other_short = unit.astype(np.float32), other.astype(np.float32)
+        for i in range(0, len(ids), BLOCK_ROWS):
+            for j in range(0, len(other_ids), BLOCK_ROWS):
+                # Single precision leaves out what is far below; the rest is decided in double.
+                near = short[i : i + BLOCK_ROWS] @ other_short[j : j + BLOCK_ROWS].T >= similarity - 1e-4
+                rows, columns = i + np.flatnonzero(near.any(axis=1)), j + np.flatnonzero(near.any(axis=0))
+                linked = unit[rows] @ other[columns].T >= similarity
+                counts[rows] += (linked & (ids[rows][:, None] != other_ids[columns])) @ other_copies[columns]
+                nodes, label = np.concatenate([ids[rows], other_ids[columns]]), _forest(linked)
+                inside = label < len(nodes)
+                edges = np.stack([nodes[inside], nodes[label[inside]]])
+                found.append(edges[:, edges[0] != edges[1]])
+        node, root = np.concatenate([np.zeros((2, 0), np.int64), np.stack([ids, ids])[:, counts > 0], *found], axis=1)
+        links = np.concatenate([counts[counts > 0], np.zeros(len(node) - (counts > 0).sum(), np.int64)])
+        return pa.table({"node": node, "links": links, "root": root})
+
+    return own.unionByName(visitors).groupBy("group", "block").applyInArrow(compare, "node long, links long, root long")

@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
+from staymart.llm import vector_duplicates
 from staymart.llm.components import components
 from staymart.llm.vector_duplicates import near_duplicates
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
 
-def test_links_equal_brute_force_with_odd_vectors(spark):
+@pytest.mark.parametrize("group_rows", [vector_duplicates.GROUP_ROWS, 150])
+def test_links_equal_brute_force_with_odd_vectors(spark, monkeypatch, group_rows):
+    monkeypatch.setattr(vector_duplicates, "GROUP_ROWS", group_rows)
+    monkeypatch.setattr(vector_duplicates, "BLOCK_ROWS", 64)
+    monkeypatch.setattr(vector_duplicates, "ROWS_PER_CELL", 100)
     rng = np.random.default_rng(1)
     middle = rng.normal(size=(60, 16))
     vectors = np.repeat(middle, 50, axis=0) + rng.normal(size=(3000, 16)) * 0.22
