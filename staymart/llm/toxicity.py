@@ -14,16 +14,21 @@ each text's worst window and fitting the network to the picked ones.
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField
 
 from staymart.llm import batches
 
 WINDOW, STRIDE = 16, 12
+LONGEST = 24
 HIDDEN = 8
 BUCKET_BITS = 18
 GRAM_LENGTHS = (3, 4, 5, 6, 7)
@@ -45,16 +50,36 @@ class ToxicityModel:
 # ------------------------------------------------------------------ inputs
 
 
+def _short_words(words: batches.Words) -> batches.Words:
+    """Words of at most LONGEST characters: longer ones, such as clauses written
+    without spaces, give way to pieces that overlap by all but one character of
+    the longest n-gram, so that every n-gram stands in one of them."""
+    lengths, step = words.ends - words.starts, LONGEST - GRAM_LENGTHS[-1] + 1
+    pieces = np.where(lengths > LONGEST, -(-(lengths - LONGEST) // step) + 1, 1)
+    ends = np.cumsum(pieces)
+    if len(ends) == 0 or ends[-1] == len(lengths):
+        return words
+    starts = np.repeat(words.starts, pieces) + step * (np.arange(ends[-1]) - np.repeat(ends - pieces, pieces))
+    stops = np.minimum(starts + LONGEST, np.repeat(words.ends, pieces))
+    hashes, cut = np.repeat(words.hashes, pieces), np.repeat(pieces, pieces) > 1
+    total = np.zeros(cut.sum(), np.uint64)
+    for i in range(LONGEST):
+        at = starts[cut] + i
+        total = np.where(at < stops[cut], total * batches.BASE + batches.character_hashes()[words.codes[np.minimum(at, len(words.codes) - 1)]], total)
+    hashes[cut] = batches.mix(total)
+    return batches.Words(words.codes, starts, stops, hashes, np.append(0, ends)[words.bounds])
+
+
 def _distinct_words(texts: list[str]) -> tuple[batches.Words, np.ndarray, list[np.ndarray]]:
     """Words of the texts, each one's place among the distinct ones, and the
     distinct words' buckets: the word's own, then one array per n-gram length
     with a row per word (-1 where the word is too short)."""
-    words = batches.split_words([t.lower() for t in texts])
+    words = _short_words(batches.split_words([t.lower() for t in texts]))
     distinct, first, place = np.unique(words.hashes, return_index=True, return_inverse=True)
     shift = np.uint64(64 - BUCKET_BITS)
     buckets = [(distinct >> shift).astype(np.int32)[:, None]]
     starts, lengths = words.starts[first], (words.ends - words.starts)[first]
-    width = int(min(lengths.max(initial=0), 24))
+    width = int(lengths.max(initial=0))
     at = np.minimum(starts[:, None] + np.arange(width), max(len(words.codes) - 1, 0))
     characters = batches.character_hashes()[words.codes[at]]
     total = np.zeros((len(distinct), width), np.uint64)
@@ -242,7 +267,8 @@ def fit(texts: list[str], toxic: np.ndarray, rounds: int = 3, steps: int = 100,
 
 def train(docs: DataFrame, labels: DataFrame, max_texts: int = 4000) -> ToxicityModel:
     """Fit on at most ``max_texts`` labelled documents, picked by a hash of
-    their id. Rows without text, id or label are left out.
+    their id. Rows without text, id or label are left out. One task trains the
+    network, so that the driver holds only the finished model.
 
     ``docs`` has doc_id and text, ``labels`` has doc_id and toxic (0 or 1).
     """
@@ -250,8 +276,17 @@ def train(docs: DataFrame, labels: DataFrame, max_texts: int = 4000) -> Toxicity
     labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
     usable = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
     sample = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_texts)
-    rows = docs.join(F.broadcast(sample), "doc_id").toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    return fit(rows.column("text").to_pylist(), rows.column("toxic").to_numpy())
+    rows = docs.join(F.broadcast(sample), "doc_id").select("doc_id", "text", "toxic")
+
+    known = to_arrow_schema(rows.schema)
+
+    def learn(arrow: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = pa.Table.from_batches([batch.cast(known) for batch in arrow], known).sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        model = fit(found.column("text").to_pylist(), found.column("toxic").to_numpy())
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], names=["model"])
+
+    learned = rows.repartition(1).mapInArrow(learn, "model binary").first()
+    return pickle.loads(learned["model"]) if learned else fit([], np.zeros(0))
 
 
 def score(docs: DataFrame, model: ToxicityModel, keep: list[str], text: str = "text", name: str = "score") -> DataFrame:
