@@ -1,4 +1,4 @@
-"""Licence notices in texts, by the Dice coefficient of word pairs.
+"""Licence texts and notices in documents, by the Dice coefficient of word pairs.
 
 A template and a passage are compared as multisets of neighbouring words, in
 lower case and without punctuation. A text is scanned once for pairs that occur
@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField
 
 from staymart.llm import batches
+from staymart.llm.licence_texts import TEXTS
 
-#: Common notices by the licence's short public identifier.
+#: Common short notices by the licence's short public identifier.
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "MIT": "Released under the MIT License",
@@ -33,6 +34,7 @@ NOTICES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
     "CC-BY-ND-4.0": "Licensed under CC BY-ND 4.0",
 }
+TEMPLATES = [*NOTICES.items(), *TEXTS]
 LEAST_DICE = 0.85
 
 
@@ -47,11 +49,11 @@ def _pairs(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return batches.run_hashes(batches.split_words([t.lower() for t in texts]), 2)
 
 
-def prepare(notices: dict[str, str]) -> Templates:
-    """Templates without a word are left out."""
-    pairs, bounds = _pairs(list(notices.values()))
+def prepare(notices: list[tuple[str, str]]) -> Templates:
+    """Names and wordings as templates; those without a word are left out."""
+    pairs, bounds = _pairs([text for _, text in notices])
     counted = [Counter(pairs[a:b].tolist()) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-    kept = [(name, c) for name, c in zip(notices, counted, strict=True) if c]
+    kept = [(name, c) for (name, _), c in zip(notices, counted, strict=True) if c]
     return Templates([name for name, _ in kept], [c for _, c in kept], np.unique(pairs))
 
 
@@ -83,11 +85,14 @@ def _best_passages(at: np.ndarray, pairs: list[int], templates: Templates, least
     return chosen
 
 
-def find_licences(docs: DataFrame, keep: list[str], notices: dict[str, str] = NOTICES, least: float = LEAST_DICE, text: str = "text") -> DataFrame:
+def find_licences(docs: DataFrame, keep: list[str], notices: list[tuple[str, str]] = TEMPLATES, least: float = LEAST_DICE, text: str = "text") -> DataFrame:
     """Columns ``keep`` with the notices found in each row's whole text:
     licence (the most alike; of equal ones the longest, then the first), dice,
     licences (all names, sorted) and n_notices.
 
+    ``notices`` are pairs of a licence's name and one of its wordings: by default
+    whole licence texts, file headers and short notices.
+
     Texts that are null, empty or hold no notice have a null licence, a dice of
     0 and no names.
     """
