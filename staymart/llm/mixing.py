@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from staymart import storage
 
 REST = "(rest)"
+POOL = "\0"  # begins the names of pools, and no value of a real table
 
 
 def tokens_of(text: Column) -> Column:
@@ -32,17 +33,21 @@ def form_of(text: Column) -> Column:
     return F.when(share("|") > 0.01, "table").when(share("#") + share("$") > 0.02, "symbols").otherwise("prose")
 
 
-def tempered(tokens: DataFrame, most: int, power: float = 0.5) -> dict[str, float]:
+def tempered(tokens: DataFrame, most: int, power: float = 0.5) -> tuple[dict[str, float], DataFrame]:
     """Target shares that lift rare values of (value, n): tokens to a power,
-    normalised over all values. The ``most`` largest have their own; the others'
-    are added up as that of REST."""
-    lifted = storage.cut_lineage(tokens.where("n > 0").select("value", F.pow("n", F.lit(power)).alias("lifted")))
-    total = lifted.agg(F.sum("lifted")).first()[0]
-    if not total:
-        return {REST: 1.0}
-    shares = {row["value"]: row["lifted"] / total for row in lifted.orderBy(F.desc("lifted"), "value").limit(most).collect()}
-    shares[REST] = shares.get(REST, 0.0) + max(1 - sum(shares.values()), 0.0)
-    return shares
+    normalised over all values.
+
+    The ``most`` largest values have their own. All others are pooled with those of
+    about the same size (within a quarter of a power of two), which need nearly the
+    same factor; the second result, (value, pool), says where each of them went.
+    """
+    pool = F.concat(F.lit(POOL), F.floor(4 * F.log2("n")))
+    lifted = storage.cut_lineage(tokens.where("n > 0").select("value", pool.alias("pool"), F.pow("n", F.lit(power)).alias("lifted")))
+    largest = {row["value"]: row["lifted"] for row in lifted.orderBy(F.desc("lifted"), "value").limit(most).collect()}
+    others = lifted.where(~F.col("value").isin(list(largest)))
+    pooled = {row["pool"]: row["lifted"] for row in others.groupBy("pool").agg(F.sum("lifted").alias("lifted")).collect()}
+    total = sum(largest.values()) + sum(pooled.values())
+    return {REST: 0.0} | {value: x / total for value, x in (largest | pooled).items()}, others.select("value", "pool")
 
 
 def rake(have: np.ndarray, codes: list[np.ndarray], targets: list[np.ndarray], budget: float, rounds: int = 200) -> np.ndarray:
@@ -75,20 +80,27 @@ def mix(
     has one there; a power of 1 keeps the present shares. ``keep_share`` is the share of all
     tokens to keep. Values without a target, nulls included, count as one
     value; of a dimension without targets, the ``max_values`` largest stand for
-    themselves, and the others share the sum of their targets. Only counts by value and cell reach the driver. Documents
-    without tokens are never kept. A document's draw depends on its id and the
+    themselves, and the others are evened out by size. Only counts by value or pool,
+    and by cell, reach the driver. Documents without tokens are never kept. A document's draw depends on its id and the
     seed alone, so repeated rows stay or go together.
     """
     names = ["source", "lang", "topic"]
     docs = storage.cut_lineage(docs.select("doc_id", *(F.coalesce(F.col(n).cast("string"), F.lit(REST)).alias(n) for n in names), "n_tokens"))
-    shares = {}
+    shares, placed = {}, docs
     for name in names:
+        cell = F.lit(REST)
         if targets and name in targets:
             shares[name] = {REST: 0.0} | targets[name]
         else:
-            shares[name] = tempered(docs.groupBy(F.col(name).alias("value")).agg(F.sum("n_tokens").alias("n")), max_values, (powers or {}).get(name, 0.5))
-    cell = [F.when(F.col(n).isin([v for v in shares[n] if v != REST]), F.col(n)).otherwise(REST).alias(f"{n}_cell") for n in names]
-    placed = docs.select("*", *cell)
+            counts = docs.groupBy(F.col(name).alias("value")).agg(F.sum("n_tokens").alias("n"))
+            shares[name], pools = tempered(counts, max_values, (powers or {}).get(name, 0.5))
+        own = F.col(name).isin([v for v, share in shares[name].items() if not v.startswith(POOL) and (v != REST or share > 0)])
+        if any(v.startswith(POOL) for v in shares[name]):
+            # Rows of large values match nothing here; keys of their own spread them over all tasks.
+            key = F.when(own, F.concat(F.lit(POOL), F.xxhash64("doc_id"))).otherwise(F.col(name))
+            placed = placed.withColumn("_value", key).join(pools.withColumnRenamed("value", "_value"), "_value", "left")
+            cell = F.coalesce("pool", cell)
+        placed = placed.select(*(c for c in placed.columns if c not in ("_value", "pool")), F.when(own, F.col(name)).otherwise(cell).alias(f"{name}_cell"))
     keys = [f"{n}_cell" for n in names]
     cells = placed.groupBy(*keys).agg(F.sum("n_tokens").alias("n")).orderBy(*keys).toPandas()
     values = {n: list(shares[n]) for n in names}
