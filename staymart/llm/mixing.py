@@ -26,9 +26,10 @@ def tokens_of(text: Column) -> Column:
 
 def form_of(text: Column) -> Column:
     """What a text is made of, as a topic for corpora that name none: ``table``
-    (columns between bars), ``symbols`` (strewn with marks) or ``prose``."""
+    (columns between bars), ``symbols`` (strewn with marks) or ``prose``, which
+    empty texts are too."""
     def share(mark: str) -> Column:
-        return (F.length(text) - F.length(F.replace(text, F.lit(mark), F.lit("")))) / F.length(text)
+        return F.try_divide(F.length(text) - F.length(F.replace(text, F.lit(mark), F.lit(""))), F.length(text))
 
     return F.when(share("|") > 0.01, "table").when(share("#") + share("$") > 0.02, "symbols").otherwise("prose")
 

@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from staymart.llm import batches, contamination, jobs, language, language_model, licence_texts, licences, mixing, secret_scan, text_duplicates, token_counts, toxicity
 
 SCHEMA = "doc_id long, text string, score string, class_id string, words string"
@@ -223,6 +224,11 @@ def test_rare_forms_of_text_are_not_favoured(spark, tmp_path):
     assert mixed.count() == 400 and abs(mixed.where("kept").count() - 200) < 45
 
 
+def test_a_corpus_with_empty_texts_is_balanced(spark):
+    docs = spark.createDataFrame([(1, "web", "en", "a | b"), (2, "web", "en", ""), (3, "web", None, None)], "doc_id long, source string, lang string, text string")
+    assert {row["doc_id"] for row in corpus_pipeline.balance(spark, docs, "").collect()} <= {1}
+
+
 def test_likelihoods_count_exactly_and_add_up(spark, odd):
     vocabulary = [bytes([i]) for i in range(256)] + [b" ka", b" lo", b"mi"]
     docs = spark.createDataFrame([(i, " ".join(invented_words(i, 50))) for i in range(60)], "doc_id long, text string")
