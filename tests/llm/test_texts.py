@@ -229,6 +229,12 @@ def test_a_corpus_with_empty_texts_is_balanced(spark):
     assert {row["doc_id"] for row in corpus_pipeline.balance(spark, docs, "").collect()} <= {1}
 
 
+def test_every_document_is_mixed_also_empty_ones(spark, tmp_path):
+    spark.createDataFrame([(1, "web", "en", "a | b"), (2, "web", "en", ""), (3, None, None, None)], "doc_id long, source string, lang string, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    rows = jobs.balanced_mix(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(r["topic"], r["n_tokens"]) for r in rows] == [("table", 3), ("prose", 0), ("prose", 0)] and not rows[1]["kept"]
+
+
 def test_likelihoods_count_exactly_and_add_up(spark, odd):
     vocabulary = [bytes([i]) for i in range(256)] + [b" ka", b" lo", b"mi"]
     docs = spark.createDataFrame([(i, " ".join(invented_words(i, 50))) for i in range(60)], "doc_id long, text string")
