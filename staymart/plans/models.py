@@ -162,8 +162,12 @@ def superhost_classifier(listings: DataFrame) -> DataFrame:
 
 def daily_occupancy(days: DataFrame, listings: DataFrame) -> DataFrame:
     """Observed occupancy per city, neighbourhood and day, from clean days."""
-    per_listing = days.join(listings.select("city", "listing_id", "neighbourhood"), ["city", "listing_id"])
-    return per_listing.groupBy("city", "neighbourhood", "date").agg(
+    return occupancy_by_day(days.join(listings.select("city", "listing_id", "neighbourhood"), ["city", "listing_id"]))
+
+
+def occupancy_by_day(days: DataFrame) -> DataFrame:
+    """As :func:`daily_occupancy`, from days that have their listing's neighbourhood."""
+    return days.groupBy("city", "neighbourhood", "date").agg(
         F.count(F.lit(1)).alias("days"), count_where(F.col("available") == 0).alias("unavailable")
     ).withColumn("occupancy", F.col("unavailable") / F.col("days"))
 
@@ -175,15 +179,18 @@ def occupancy_forecast(history: DataFrame, horizon: int = 28) -> DataFrame:
     occupancy of the same weekday over the neighbourhood's whole history,
     weighted by listing-days.
     """
-    last = history.groupBy("city", "neighbourhood").agg(F.max("date").alias("last_date"))
     by_weekday = history.groupBy("city", "neighbourhood", dates.iso_day_of_week("date").alias("dow")).agg(
         (F.sum("unavailable") / F.sum("days")).alias("forecast_occupancy"),
         F.sum("days").alias("history_days"),
+        F.max("date").alias("last_date"),
+    )
+    known = by_weekday.groupBy("city", "neighbourhood").agg(
+        F.max("last_date").alias("last_date"),
+        F.map_from_entries(F.collect_list(F.struct("dow", F.struct("forecast_occupancy", "history_days")))).alias("weekdays"),
     )
-    future = last.select(
-        "city", "neighbourhood",
+    future = known.select(
+        "city", "neighbourhood", "weekdays",
         F.explode(F.sequence(F.date_add("last_date", 1), F.date_add("last_date", horizon))).alias("date"),
-    ).withColumn("dow", dates.iso_day_of_week("date"))
-    return future.join(by_weekday, ["city", "neighbourhood", "dow"], "left").select(
-        "city", "neighbourhood", "date", "forecast_occupancy", "history_days"
     )
+    weekday = F.try_element_at("weekdays", dates.iso_day_of_week("date"))
+    return future.select("city", "neighbourhood", "date", weekday["forecast_occupancy"].alias("forecast_occupancy"), weekday["history_days"].alias("history_days"))

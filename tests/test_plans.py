@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from staymart import jobs
+from staymart.plans import refresh
+from tests import fixtures
 
 EXCLUDED = {
     # Jobs that train models run MLlib stages; the rest are plain SQL plans.
@@ -50,3 +55,22 @@ def test_city_filter_reaches_the_scan(spark, sf0001):
     plan = plan_text(raw.calendar.where(F.col("city") == "Brindlemoor").select("listing_id"))
     assert "PushedFilters: [IsNotNull(city), EqualTo(city,Brindlemoor)]" in plan
     assert "ReadSchema: struct<listing_id:string,city:string>" in plan
+
+
+def test_silver_comes_in_order_of_city(spark):
+    days = fixtures.calendar(spark).orderBy(F.desc("city")).coalesce(1)
+    rows = refresh.silver_rows(fixtures.listings(spark), days, fixtures.shapes(spark)).select(F.spark_partition_id().alias("part"), "city").collect()
+    assert len(rows) == 9 and all(a["part"] != b["part"] or a["city"] <= b["city"] for a, b in zip(rows, rows[1:]))
+    assert "SortMergeJoin" in plan_text(refresh.silver_rows(fixtures.listings(spark), days, fixtures.shapes(spark)))
+
+
+MONTHLY_JOBS = [
+    "price_trend_seasonal",
+]
+
+
+@pytest.mark.parametrize("name", MONTHLY_JOBS)
+def test_days_travel_as_months(spark, sf0001, name):
+    plan = plan_text(getattr(jobs, name)(spark, sf0001))
+    assert re.search(r"hashpartitioning\(city#\d+, listing_key#\d+, month#", plan)
+    assert not re.search(r"hashpartitioning\(city#\d+, listing_key#\d+, date#", plan)

@@ -102,3 +102,18 @@ def test_impossible_coordinates_stop_nothing(spark):
 def test_cities_named_by_digits_stay_text(spark, tmp_path):
     files.overwrite_table(spark.createDataFrame([("007", 1), ("12", 2)], "city string, n int"), str(tmp_path / "t"), partition_by=["city"])
     assert sorted(row["city"] for row in files.read_by_city(spark, str(tmp_path / "t")).collect()) == ["007", "12"]
+
+
+def test_days_taken_from_months_equal_the_deduplicated_days(spark):
+    """Made-up rows: repeated days, a missing price, the largest one, month ends and a leap day."""
+    rows = [("A", "1", d, a, p) for d, a, p in [
+        ("2024-01-31", "t", "$5.00"), ("2024-01-31", "t", "$4.99"), ("2024-02-29", "t", "$1.00"), ("2024-02-29", "f", None), ("2024-02-29", "f", "$9,999,999,999.99"),
+        ("2024-03-01", None, "$0.00"), ("2024-03-02", "t", "x"), ("2024-02-30", "t", "$1.00"),
+    ]]
+    calendar = spark.createDataFrame(rows, "city string, listing_id string, date string, available string, adjusted_price string")
+    model = clean.CleanModel(fixtures.listings(spark), calendar.withColumns({"minimum_nights": F.lit("1"), "maximum_nights": F.lit(None).cast("string")}), fixtures.shapes(spark))
+    columns = ["city", "listing_id", "date", "available", "adjusted_price"]
+    expected = sorted(map(tuple, model.days.select(*columns).collect()), key=str)
+    assert len(expected) == 4
+    assert sorted(map(tuple, model.prices.select(*columns).collect()), key=str) == expected
+    assert sorted(map(tuple, model.availability.select(*columns[:4]).collect()), key=str) == [row[:4] for row in expected]
