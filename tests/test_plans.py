@@ -67,6 +67,7 @@ def test_silver_comes_in_order_of_city(spark):
 MONTHLY_JOBS = [
     "price_trend_seasonal",
     "price_trend_monthly",
+    "daily_supply",
 ]
 
 
