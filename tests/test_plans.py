@@ -68,6 +68,7 @@ MONTHLY_JOBS = [
     "price_trend_seasonal",
     "price_trend_monthly",
     "daily_supply",
+    "seasonal_price_index",
 ]
 
 
