@@ -69,6 +69,7 @@ MONTHLY_JOBS = [
     "price_trend_monthly",
     "daily_supply",
     "seasonal_price_index",
+    "price_change_events",
 ]
 
 
