@@ -70,6 +70,7 @@ MONTHLY_JOBS = [
     "daily_supply",
     "seasonal_price_index",
     "price_change_events",
+    "investment_opportunities",
 ]
 
 
