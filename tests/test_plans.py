@@ -72,6 +72,7 @@ MONTHLY_JOBS = [
     "price_change_events",
     "investment_opportunities",
     "rolling_occupancy_30d",
+    "occupancy_forecast",
 ]
 
 
