@@ -6,14 +6,12 @@
     once across restarts.
 
 ``maintain_occupancy``
-    Keeps occupancy per city and month up to date. Each row contributes the
-    fact "this listing-day exists" and, when its availability is anything but
-    't', "this listing-day was unavailable". Streaming deduplication on
-    (fact, listing-day) lets each fact through once, ever, so repeated and
-    late rows are counted once however late they arrive. Every micro-batch
-    writes its counts to a delta keyed by the batch id; a replayed batch
-    rewrites its own delta, so a restart never double counts. The result is
-    the sum of the deltas.
+    Keeps occupancy per city and month up to date. Every micro-batch writes, for
+    each listing and month it touches, which days are there and which of them
+    are unavailable, one bit for each day. Bits set twice stay set, so repeated
+    and late rows count once however late they arrive, and a batch replayed
+    after a restart, which rewrites its own part, never counts double. The result
+    unites the bits of all batches and counts them.
 """
 
 from __future__ import annotations
@@ -23,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from staymart.functions import parse
+from staymart.plans import clean
 from staymart.sources.files import arriving_files
 
 
@@ -43,23 +41,8 @@ def ingest_calendar_stream(
     query.awaitTermination()
 
 
-def occupancy_facts(stream: DataFrame) -> DataFrame:
-    """Per calendar row: the listing-day facts it establishes, deduplicated across the stream."""
-    day = parse.strict_date("date")
-    unavailable = F.coalesce(F.col("available") != F.lit("t"), F.lit(True))
-    facts = F.when(unavailable, F.array(F.lit("day"), F.lit("unavailable"))).otherwise(F.array(F.lit("day")))
-    rows = stream.select("city", "listing_id", day.alias("day"), F.explode(facts).alias("fact")).where(
-        F.col("day").isNotNull()
-    )
-    return rows.dropDuplicates(["fact", "city", "listing_id", "day"])
-
-
 def _write_delta(batch: DataFrame, batch_id: int, deltas: str) -> None:
-    counts = batch.groupBy("city", F.year("day").alias("year"), F.month("day").alias("month")).agg(
-        F.count(F.when(F.col("fact") == "day", 1)).alias("days"),
-        F.count(F.when(F.col("fact") == "unavailable", 1)).alias("unavailable_days"),
-    )
-    counts.write.mode("overwrite").parquet(f"{deltas}/batch={batch_id}")
+    clean.months_of_availability(batch).write.mode("overwrite").parquet(f"{deltas}/batch={batch_id}")
 
 
 def maintain_occupancy(
@@ -68,7 +51,7 @@ def maintain_occupancy(
     """Fold every calendar file now in ``source`` into the occupancy deltas, then stop."""
     stream = arriving_files(spark, source, schema, files_per_batch)
     query = (
-        occupancy_facts(stream).writeStream.outputMode("append")
+        stream.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(lambda df, batch_id: _write_delta(df, batch_id, deltas))
         .trigger(availableNow=True)
@@ -78,13 +61,14 @@ def maintain_occupancy(
 
 
 def occupancy_result(spark: SparkSession, deltas: str) -> DataFrame:
-    """Occupancy per city and month: the sum of all batch deltas."""
+    """Occupancy per city and month: the days in all batch deltas, each counted once."""
     try:
         parts = spark.read.parquet(deltas)
     except AnalysisException:
         schema = "city string, year int, month int, days bigint, unavailable_days bigint, occupancy double"
         return spark.createDataFrame([], schema)
-    out = parts.groupBy("city", "year", "month").agg(
-        F.sum("days").alias("days"), F.sum("unavailable_days").alias("unavailable_days")
+    united = parts.groupBy("city", "listing_key", F.col("month").alias("first")).agg(F.bit_or("seen").alias("seen"), F.bit_or("taken").alias("taken"))
+    out = united.groupBy("city", F.year("first").alias("year"), F.month("first").alias("month")).agg(
+        F.sum(F.bit_count("seen")).alias("days"), F.sum(F.bit_count("taken")).alias("unavailable_days")
     )
     return out.withColumn("occupancy", F.try_divide(F.col("unavailable_days").cast("double"), F.col("days")))
