@@ -30,7 +30,6 @@ CLASSES = 32
 BLOCK_WINDOWS = 512
 BUCKETS = 32
 BATCH = 256
-WINDOWS_APART = 8  # the network learns from one window in so many
 START_WINDOWS = 50_000
 TASK_WINDOWS = 200_000
 COMMON_TOKENS = 1 << 18
@@ -237,7 +236,7 @@ def _windows_of(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 def gather(docs: DataFrame, subwords: Subwords) -> DataFrame:
     """What the model learns from, out of all texts of ``docs``: rows (pair, n) that
     count how often a subword follows a bucket of others, and rows (window) with
-    every eighth stretch of subwords, which go on from one text into the next."""
+    every stretch of subwords, which go on from one text into the next."""
     shared = docs.sparkSession.sparkContext.broadcast(subwords)
 
     def run(arrow: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -249,7 +248,9 @@ def gather(docs: DataFrame, subwords: Subwords) -> DataFrame:
             for _, texts in batches.chunks(batch.column(0).to_pylist()):
                 ids = np.append(final, shared.value.split(split_tokens(texts))[0]).astype(np.int64)
                 pairs += np.bincount(ids[1:] * BUCKETS + bucket[ids[:-1]], minlength=len(pairs))
-                at = np.arange(0, len(ids) - WINDOW, WINDOW * WINDOWS_APART)[:, None] + np.arange(WINDOW + 1)
+                ids = np.append(ids, np.full(max(WINDOW + 1 - len(ids), 0), final))
+                # The last stretch reaches back, so that it is as long as the others.
+                at = np.minimum(np.arange(0, len(ids) - 1, WINDOW), len(ids) - 1 - WINDOW)[:, None] + np.arange(WINDOW + 1)
                 windows = pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * (WINDOW + 1)), pa.array(ids[at].ravel().astype(np.int32)))
                 yield pa.RecordBatch.from_arrays([pa.nulls(len(at), pa.int32()), pa.nulls(len(at), pa.int64()), windows], names=names)
         seen = np.flatnonzero(pairs)
@@ -261,7 +262,7 @@ def gather(docs: DataFrame, subwords: Subwords) -> DataFrame:
 def _continue(windows: DataFrame, w: dict[str, np.ndarray], classes: np.ndarray) -> dict[str, np.ndarray]:
     """Weights after one pass over all windows.
 
-    Each task goes on from the same weights with its own share of the windows.
+    Every block of up to TASK_WINDOWS goes on from the same weights, in random order.
     The results are averaged row by row, a subword's by how often each task read
     it; Spark adds them up, so only one set of weights reaches the driver.
     """
@@ -270,23 +271,29 @@ def _continue(windows: DataFrame, w: dict[str, np.ndarray], classes: np.ndarray)
     shared = spark.sparkContext.broadcast((w, classes))
     columns = [f"w{i}" for i in range(WIDTH)]
 
-    def learn(arrow: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def learned_from(held: list[np.ndarray]) -> pa.RecordBatch:
         start, group = shared.value
         own = {name: x.copy() for name, x in start.items()}
-        held = [_windows_of(batch.column(0)) for batch in arrow if batch.num_rows]
-        if not held:
-            return
-        mine = np.concatenate(held)
+        mine = np.random.default_rng(0).permutation(np.concatenate(held))
         steps = -(-len(mine) // BATCH)
         _descend(own, group, np.array_split(mine, steps), np.linspace(0.004, 0.0004, steps))
         read = np.full(sizes[-1], len(mine))
         read[: len(group)] = np.bincount(mine[:, :-1].ravel(), minlength=len(group))
         rows = np.flatnonzero(read)
         values = np.concatenate([x.reshape(-1, WIDTH) for x in own.values()])[rows]
-        yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(read[rows]), *map(pa.array, np.ascontiguousarray(values.T))], names=["row", "read", *columns])
+        return pa.RecordBatch.from_arrays([pa.array(rows), pa.array(read[rows]), *map(pa.array, np.ascontiguousarray(values.T))], names=["row", "read", *columns])
 
-    parts = windows.repartition(-(-max(windows.count(), 1) // TASK_WINDOWS))
-    learned = parts.mapInArrow(learn, "row long, read long, " + ", ".join(f"{c} float" for c in columns))
+    def learn(arrow: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        for batch in arrow:
+            held.append(_windows_of(batch.column(0)))
+            if sum(map(len, held)) >= TASK_WINDOWS:
+                yield learned_from(held)
+                held = []
+        if sum(map(len, held)):
+            yield learned_from(held)
+
+    learned = windows.mapInArrow(learn, "row long, read long, " + ", ".join(f"{c} float" for c in columns))
     means = learned.groupBy("row").agg(*((F.sum(F.col(c) * F.col("read")) / F.sum("read")).alias(c) for c in columns)).toArrow()
     table = np.concatenate([x.reshape(-1, WIDTH) for x in w.values()])
     table[means.column("row").to_numpy()] = np.stack([means.column(c).to_numpy() for c in columns], axis=1)

@@ -287,6 +287,7 @@ def test_the_language_model_learns_from_every_text(spark):
         counted[row["pair"] // language_model.BUCKETS] += row["n"]
     assert (counted == np.bincount(ids, minlength=len(counted))).all()
     assert 1.9 < sizes[1] / sizes[0] < 2.1
+    assert sizes[1] * language_model.WINDOW >= len(ids)  # no stretch is left out
 
     model = language_model.train(docs, vocabulary)
     again = language_model.split_tokens([" ".join(invented_words(i, 60)) for i in range(9000, 9100)])
