@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staymart import jobs
-from staymart.plans import refresh
+from staymart.plans import gold, refresh
 from tests import fixtures
 
 EXCLUDED = {
@@ -81,3 +81,8 @@ def test_days_travel_as_months(spark, sf0001, name):
     plan = plan_text(getattr(jobs, name)(spark, sf0001))
     assert re.search(r"hashpartitioning\(city#\d+, listing_key#\d+, month#", plan)
     assert not re.search(r"hashpartitioning\(city#\d+, listing_key#\d+, date#", plan)
+
+
+def test_dates_meet_the_listings_as_months(spark):
+    parts = gold.SilverParts(fixtures.listings(spark), fixtures.calendar(spark), fixtures.shapes(spark))
+    assert re.search(r"hashpartitioning\(city#\d+, listing_id#\d+, month#", plan_text(parts.dim_date()))
