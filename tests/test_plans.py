@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staymart import jobs
-from staymart.plans import gold, refresh
+from staymart.plans import gold, quality, refresh
 from tests import fixtures
 
 EXCLUDED = {
@@ -86,3 +86,12 @@ def test_days_travel_as_months(spark, sf0001, name):
 def test_dates_meet_the_listings_as_months(spark):
     parts = gold.SilverParts(fixtures.listings(spark), fixtures.calendar(spark), fixtures.shapes(spark))
     assert re.search(r"hashpartitioning\(city#\d+, listing_id#\d+, month#", plan_text(parts.dim_date()))
+
+
+def test_repeated_days_are_sought_only_in_months_that_repeat_some(spark):
+    """Made-up days: a month without repeats, one with two copies, and texts that are no dates."""
+    dates = ["2024-01-01", "2024-01-31", "2024-02-29", "2024-02-29", "2024-02-28", "soon", "soon", "later", None, None]
+    days = spark.createDataFrame([("A", None, d, str(i % 2)) for i, d in enumerate(dates)], "city string, listing_id string, date string, price string")
+    found = quality.grain_violations(days)
+    assert {(r.date, r.copies, r.variants, r.conflicting) for r in found.collect()} == {("2024-02-29", 2, 2, True), ("soon", 2, 2, True), (None, 2, 2, True)}
+    assert "LeftSemi" in plan_text(found)
