@@ -95,3 +95,8 @@ def test_repeated_days_are_sought_only_in_months_that_repeat_some(spark):
     found = quality.grain_violations(days)
     assert {(r.date, r.copies, r.variants, r.conflicting) for r in found.collect()} == {("2024-02-29", 2, 2, True), ("soon", 2, 2, True), (None, 2, 2, True)}
     assert "LeftSemi" in plan_text(found)
+
+
+def test_calendar_rows_are_counted_before_they_meet_listings(spark):
+    plan = plan_text(quality.referential_integrity_report(fixtures.listings(spark), fixtures.calendar(spark), fixtures.shapes(spark)))
+    assert "sum(rows#" in plan
