@@ -240,14 +240,14 @@ def listing_calendar_coverage(model: CleanModel) -> DataFrame:
 def _runs(model: CleanModel) -> DataFrame:
     """Maximal runs of consecutive days with the same availability, per listing.
 
-    Gaps and islands: within a listing and availability state, a day minus its
-    position in date order is constant exactly along a run of consecutive days.
+    Months give their runs, and those that touch across months are united: within a
+    listing and availability state, a run's first day minus the nights of all runs
+    before it is constant exactly along consecutive days.
     """
-    days = _listing_availability(model)
-    position = Window.partitionBy("city", "listing_id", "available").orderBy("date")
-    islands = days.withColumn("island", F.date_sub(F.col("date"), F.row_number().over(position)))
-    return islands.groupBy("city", "listing_id", "available", "island").agg(
-        F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.count(F.lit(1)).cast("int").alias("nights")
+    before = Window.partitionBy("city", "listing_id", "available").orderBy("start_date").rowsBetween(Window.unboundedPreceding, -1)
+    island = F.unix_date("start_date") - F.coalesce(F.sum("nights").over(before), F.lit(0))
+    return model.availability_runs().withColumn("island", island).groupBy("city", "listing_id", "available", "island").agg(
+        F.min("start_date").alias("start_date"), F.expr("max(date_add(start_date, nights - 1))").alias("end_date"), F.sum("nights").cast("int").alias("nights")
     )
 
 

@@ -3,6 +3,8 @@ plan over all cities equals the union of per-city runs."""
 
 from __future__ import annotations
 
+import random
+from datetime import date, timedelta
 from functools import reduce
 
 from hypothesis import HealthCheck, given, settings
@@ -52,3 +54,31 @@ def test_fact_keys_are_in_their_dimensions(spark, sf0001):
     assert fact.join(parts.dim_host(), "HostID", "left_anti").count() == 0
     assert fact.join(parts.dim_date(), "Date", "left_anti").count() == 0
     assert fact.join(parts.dim_neighbourhood(), "Neighbourhood", "left_anti").count() == 0
+
+
+def test_runs_of_availability_cross_months(spark):
+    """Random made-up calendars: months give whole runs, which are united across months."""
+    rng = random.Random(3)
+    first, taken = date(2024, 11, 20), {}
+    for listing in ("1", "2", "5"):
+        state = False
+        for i in range(130):
+            state ^= rng.random() < 0.1
+            if rng.random() > 0.03:
+                taken[listing, first + timedelta(i)] = state
+    taken |= {("6", first + timedelta(i)): True for i in range(100)}
+    days = [(listing, str(day), "f" if state else "t") for (listing, day), state in taken.items()]
+    ids = fixtures.listings(spark).select("id", "city")
+    calendar = spark.createDataFrame(days, "listing_id string, date string, available string").join(ids.withColumnRenamed("id", "listing_id"), "listing_id")
+    nothing = [F.lit(None).cast("string").alias(c) for c in ("adjusted_price", "minimum_nights", "maximum_nights")]
+    model = clean.CleanModel(fixtures.listings(spark), calendar.select("*", *nothing), fixtures.shapes(spark))
+    want = set()
+    for listing, day in taken:
+        if taken[listing, day] and not taken.get((listing, day - timedelta(1))):
+            end = day
+            while taken.get((listing, end + timedelta(1))):
+                end += timedelta(1)
+            want.add((int(listing), day, end, (end - day).days + 1))
+    got = [(r.listing_id, r.start_date, r.end_date, r.nights) for r in insights.blocked_stays(model).collect()]
+    assert len(got) == len(want) and set(got) == want
+    assert model.availability_runs().where("listing_id = 6").count() == 4  # one row for each month
