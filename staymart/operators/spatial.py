@@ -106,6 +106,24 @@ def _outside_bound_km(lat: Column, lon: Column, cy: Column, cx: Column, r: int,
     return F.least(lat_bound, lon_bound)
 
 
+#: About so many locations share a location's own cell at first.
+CELL_SPOTS = 4
+#: Degrees; about a metre. Smaller cells would not part any more locations.
+SMALLEST_CELL = 0.00001
+
+
+def first_cell(spots: DataFrame, group: list[str], cell: float) -> float:
+    """The width of cells to begin with: at most ``cell``, and so small that a location
+    (group, lat, lon) shares its cell with few others of its group on average."""
+    while cell > SMALLEST_CELL:
+        cells = spots.groupBy(*group, *(F.floor(F.col(c) / F.lit(cell)) for c in ("lat", "lon"))).agg(F.count(F.lit(1)).cast("double").alias("n"))
+        crowd = cells.agg(F.sum(F.col("n") * F.col("n")) / F.sum("n")).first()[0] or 0
+        if crowd <= 2 * CELL_SPOTS:
+            break
+        cell = max(cell / max(2.0, (crowd / CELL_SPOTS) ** 0.5), SMALLEST_CELL)
+    return cell
+
+
 def nearest_neighbours(
     points: DataFrame,
     group: list[str],
@@ -135,6 +153,7 @@ def nearest_neighbours(
     pts = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(
         *group, key, F.col(lat).alias("lat"), F.col(lon).alias("lon"), *carry
     )
+    pts = cut_lineage(pts)
     spot = [*group, "lat", "lon"]
     members = (
         pts.withColumn("_member", F.row_number().over(Window.partitionBy(*spot).orderBy(F.col(key).asc())))
@@ -150,6 +169,7 @@ def nearest_neighbours(
         *[F.col(c).alias(f"n_{c}") for c in carry],
     )
     wanted = k + 1
+    cell = first_cell(spots, group, cell)
     settled_parts = []
     pending = spots
     offsets = F.sequence(F.lit(-1), F.lit(1))

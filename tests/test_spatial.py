@@ -98,6 +98,27 @@ def test_nearest_neighbours_equal_brute_force(spark):
         assert abs(got[key][1] - want[key][1]) < 1e-6, key
 
 
+def test_crowded_places_begin_with_small_cells(spark):
+    spots = spark.range(6400).selectExpr("'C' as city", "47.1 + (id % 80) * 0.00002 as lat", "3.2 + floor(id / 80) * 0.00002 as lon")
+    cell = spatial.first_cell(spots, ["city"], 0.002)
+    assert (cell / 0.00002) ** 2 <= 4 * spatial.CELL_SPOTS
+    few = spots.where("lat = 47.1 and lon = 3.2")
+    assert spatial.first_cell(few, ["city"], 0.002) == spatial.first_cell(few.limit(0), ["city"], 0.002) == 0.002
+
+
+def test_neighbours_in_a_crowd_equal_brute_force(spark):
+    rng = random.Random(8)
+    rows = [("C", i, 47.1 + rng.random() * 0.002, 3.2 + rng.random() * 0.002) for i in range(400)]
+    rows += [("C", 1000 + i, 47.1 + rng.random(), 3.2 + rng.random()) for i in range(20)]
+    pts = spark.createDataFrame(rows, "city string, id long, latitude double, longitude double")
+    got = {(r.id, r.rank): r.neighbour_key for r in spatial.nearest_neighbours(pts, ["city"], k=3).collect()}
+    want = {}
+    for _, i, lat, lon in rows:
+        others = sorted((haversine(lat, lon, la, lo), j) for _, j, la, lo in rows if j != i)
+        want |= {(i, rank): j for rank, (_, j) in enumerate(others[:3], start=1)}
+    assert got == want
+
+
 def test_price_vs_comparables_agrees_with_neighbours(spark, sf0001):
     from staymart.jobs import _listing_level
 
