@@ -100,3 +100,10 @@ def test_repeated_days_are_sought_only_in_months_that_repeat_some(spark):
 def test_calendar_rows_are_counted_before_they_meet_listings(spark):
     plan = plan_text(quality.referential_integrity_report(fixtures.listings(spark), fixtures.calendar(spark), fixtures.shapes(spark)))
     assert "sum(rows#" in plan
+
+
+def test_hosts_join_the_star_last(spark):
+    parts = gold.SilverParts(fixtures.listings(spark), fixtures.calendar(spark), fixtures.shapes(spark))
+    star = gold.star_join(parts.fact_listing(), parts.dim_host(), parts.dim_neighbourhood(), parts.dim_date())
+    joins = [line for line in star._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join Inner" in line]
+    assert "HostID" in joins[0] and "Date" not in joins[0]
