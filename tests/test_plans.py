@@ -107,3 +107,9 @@ def test_hosts_join_the_star_last(spark):
     star = gold.star_join(parts.fact_listing(), parts.dim_host(), parts.dim_neighbourhood(), parts.dim_date())
     joins = [line for line in star._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join Inner" in line]
     assert "HostID" in joins[0] and "Date" not in joins[0]
+
+
+def test_calendar_rules_run_once_for_each_row(spark):
+    checked = quality.validate_calendar(fixtures.calendar(spark))
+    plan = checked._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(r", ^[0-9]+\z)") == 1
