@@ -37,6 +37,7 @@ SIMILARITY = 0.8
 PIVOT_MEMBERS = 256
 BLOCK_PIVOTS = 128
 COMMON_RUNS = 1 << 18
+TABLE_CELLS = 1 << 23
 STEP = np.uint64(0x2545F4914F6CDD1D)
 OWNER_BITS, HASH_BITS = np.uint64(21), np.uint64(43)  # a chunk holds at most 2**20 texts, and one more
 
@@ -108,6 +109,36 @@ def _elements(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(owner, counts), batches.mix(np.repeat(hashes, counts) + repetition.astype(np.uint64) * STEP)
 
 
+def run_tables(texts: list[np.ndarray]) -> list[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Which of some texts, given as sets of runs, hold which runs.
+
+    Each table covers consecutive texts: the first one's number, their runs in order,
+    a row of 0 and 1 for each run, and the texts' sizes. Long texts get more tables,
+    so that none has over ``TABLE_CELLS`` cells, unless for a single text.
+    """
+    sizes, tables, begin = np.array([len(runs) for runs in texts]), [], 0
+    while begin < len(texts):
+        cells = np.cumsum(sizes[begin:]) * np.arange(1, len(texts) - begin + 1)
+        end = begin + max(1, int(np.searchsorted(cells, TABLE_CELLS, "right")))
+        known, at = np.unique(np.concatenate(texts[begin:end]), return_inverse=True)
+        holds = np.zeros((len(known), end - begin), np.int32)
+        holds[at, np.repeat(np.arange(end - begin), sizes[begin:end])] = 1
+        tables.append((begin, known, holds, sizes[begin:end]))
+        begin = end
+    return tables
+
+
+def alike(runs: np.ndarray, tables: list[tuple[int, np.ndarray, np.ndarray, np.ndarray]]) -> list[int]:
+    """The numbers of the texts in ``tables`` that are alike to a set of runs. All
+    texts of a table are compared at once."""
+    found = []
+    for begin, known, holds, sizes in tables:
+        at = np.minimum(np.searchsorted(known, runs), len(known) - 1)
+        shared = holds[at[known[at] == runs]].sum(axis=0, dtype=np.int32)
+        found += (begin + np.flatnonzero(shared >= SIMILARITY * (len(runs) + sizes - shared))).tolist()
+    return found
+
+
 def _rarest_runs(docs: DataFrame) -> DataFrame:
     """(node, key): of each text (node, text) the rarest fifth of its runs and one more.
 
@@ -153,33 +184,32 @@ def _links(members: DataFrame, pivots: DataFrame, docs: DataFrame) -> DataFrame:
     rows = dealt.unionByName(copied).join(docs, "node").select("key", "part", "member", "node", "component", "text")
 
     def compare(arrow: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place, held = None, []
+        place, held, tables = None, [], []
         for batch in arrow:
             for begin, texts in batches.chunks(batch.column(5).to_pylist()):
-                owner, hashes, counts = shingles(texts)
+                owner, elements = _elements(texts)
                 bounds = np.searchsorted(owner, np.arange(len(texts) + 1))
                 columns = [batch.column(i).slice(begin, len(texts)).to_pylist() for i in range(5)]
                 found = []
                 for i, (key, part, member, node, component) in enumerate(zip(*columns, strict=True)):
-                    runs, n = hashes[bounds[i] : bounds[i + 1]], counts[bounds[i] : bounds[i + 1]]
-                    total = n.sum()
+                    runs = elements[bounds[i] : bounds[i + 1]]
                     if place != (key, part):
-                        place, held = (key, part), []
+                        place, held, tables = (key, part), [], []
                     if not member:
-                        held.append((node, component, runs.copy(), n.copy(), total))
+                        held.append((node, component, runs.copy()))
                         continue
+                    tables = tables or run_tables([pivot_runs for *_, pivot_runs in held])
                     joined = {component}
-                    for pivot, its, pivot_runs, pivot_counts, pivot_total in held:
-                        if its in joined or min(total, pivot_total) < SIMILARITY * max(total, pivot_total):
-                            continue
-                        at = np.minimum(np.searchsorted(pivot_runs, runs), len(pivot_runs) - 1)
-                        shared = np.minimum(n, pivot_counts[at])[pivot_runs[at] == runs].sum()
-                        if shared >= SIMILARITY * (total + pivot_total - shared):
+                    for at in alike(runs, tables):
+                        pivot, its, _ = held[at]
+                        if its not in joined:
                             found.append((pivot, node))
                             joined.add(its)
                 yield pa.RecordBatch.from_arrays([pa.array([pair[i] for pair in found], pa.binary()) for i in (0, 1)], names=["a", "b"])
 
-    rows = rows.repartition("key", "part").sortWithinPartitions("key", "part", "member")
+    # With a number of its own, the exchange keeps its tasks: little text can mean many comparisons.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.repartition(tasks, "key", "part").sortWithinPartitions("key", "part", "member")
     return storage.store(rows.mapInArrow(compare, "a binary, b binary"))
 
 

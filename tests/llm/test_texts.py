@@ -145,6 +145,19 @@ def test_near_copies_meet_among_many_texts_on_one_form(spark):
     assert [(r["doc_id"], r["class_id"]) for r in found.where("class_size > 1").orderBy("doc_id").collect()] == [(600, 600), (601, 600)]
 
 
+def test_a_text_is_compared_with_all_texts_of_a_key_at_once(monkeypatch):
+    monkeypatch.setattr(text_duplicates, "TABLE_CELLS", 2_000)
+    rng = np.random.default_rng(3)
+    base = rng.integers(0, 1 << 63, 60, np.uint64)
+    texts = [rng.permutation(np.append(base[rng.random(60) < 0.93], rng.integers(0, 1 << 63, rng.integers(0, 9), np.uint64))) for _ in range(40)]
+    tables = text_duplicates.run_tables([*texts, rng.integers(0, 1 << 63, 5_000, np.uint64)])
+    assert len(tables) > 2
+    sets = [set(t.tolist()) for t in texts]
+    expected = [[i for i, s in enumerate(sets) if len(s & own) >= 0.8 * len(s | own)] for own in sets]
+    assert [text_duplicates.alike(t, tables) for t in texts] == expected
+    assert 40 < sum(map(len, expected)) < 1600
+
+
 def test_signatures_estimate_the_weighted_similarity():
     errors = []
     for seed in range(40):
