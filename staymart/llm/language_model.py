@@ -157,30 +157,39 @@ class AttentionModel:
     weights: dict[str, np.ndarray]
 
 
+def _times(x: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """``x @ matrix`` for a stack of windows, as one product instead of one for each."""
+    return (x.reshape(-1, x.shape[-1]) @ matrix).reshape(*x.shape[:-1], -1)
+
+
+def _sums(x: np.ndarray) -> np.ndarray:
+    """Sums over the last axis, which stays. For short rows a product is faster than ``sum``."""
+    return _times(x, np.ones((x.shape[-1], 1), x.dtype))
+
+
 def _forward(w: dict[str, np.ndarray], ids: np.ndarray) -> tuple[np.ndarray, ...]:
     """The state after each of the window's subwords, seeing only earlier ones, and
     what leads to it."""
     x = w["embedding"][ids] + w["position"]
-    q, k, v = (x @ w[name] for name in ("query", "key", "value"))
+    q, k, v = (_times(x, w[name]) for name in ("query", "key", "value"))
     heed = np.exp(np.clip(q @ k.transpose(0, 2, 1), -30, 30)) * np.tri(ids.shape[1], dtype=np.float32)
-    heed /= heed.sum(axis=2, keepdims=True)
+    heed /= _sums(heed)
     return x, q, k, v, heed, np.tanh(x + heed @ v)
 
 
 def _gradients(w: dict[str, np.ndarray], ids: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
     """Of the mean cross-entropy, with the embedding's as one row per subword read."""
     x, q, k, v, heed, state = _forward(w, ids)
-    logits = state @ w["out"] + w["bias"]
-    error = np.exp(logits - logits.max(axis=2, keepdims=True))
-    error /= error.sum(axis=2, keepdims=True)
+    error = np.exp(np.clip(_times(state, w["out"]) + w["bias"], -60, 60))
+    error /= _sums(error)
     np.put_along_axis(error, target[..., None], np.take_along_axis(error, target[..., None], 2) - 1, 2)
     error /= target.size
     both = lambda a, b: a.reshape(-1, a.shape[2]).T @ b.reshape(-1, b.shape[2])
-    dsum = error @ w["out"].T * (1 - state**2)
+    dsum = _times(error, w["out"].T) * (1 - state**2)
     dheed = dsum @ v.transpose(0, 2, 1)
-    dscore = heed * (dheed - (heed * dheed).sum(axis=2, keepdims=True))
+    dscore = heed * (dheed - _sums(heed * dheed))
     dq, dk, dv = dscore @ k, dscore.transpose(0, 2, 1) @ q, heed.transpose(0, 2, 1) @ dsum
-    dx = dsum + dq @ w["query"].T + dk @ w["key"].T + dv @ w["value"].T
+    dx = dsum + _times(dq, w["query"].T) + _times(dk, w["key"].T) + _times(dv, w["value"].T)
     return {
         "out": both(state, error), "bias": error.sum(axis=(0, 1)), "query": both(x, dq), "key": both(x, dk),
         "value": both(x, dv), "position": dx.sum(axis=0), "embedding": dx.reshape(-1, WIDTH),

@@ -310,6 +310,22 @@ def test_the_language_model_learns_from_every_text(spark):
     assert np.isfinite(language_model.log_probabilities(empty, again)).all()
 
 
+def test_the_network_learns_along_the_slope_of_its_loss():
+    rng = np.random.default_rng(2)
+    w = {name: x.astype(float) for name, x in language_model._initial(rng.integers(0, language_model.CLASSES, 50), np.ones(50), 1).items()}
+    ids, target = rng.integers(0, 50, (3, language_model.WINDOW)), rng.integers(0, language_model.CLASSES, (3, language_model.WINDOW))
+
+    def loss(name: str, step: float) -> float:
+        moved = w | {name: w[name].copy()}
+        moved[name].flat[1] += step
+        logits = language_model._forward(moved, ids)[-1] @ moved["out"] + moved["bias"]
+        return float((np.log(np.exp(logits).sum(axis=2)) - np.take_along_axis(logits, target[..., None], 2)[..., 0]).mean())
+
+    slopes = language_model._gradients(w, ids, target)
+    for name in ("out", "bias", "query", "key", "value", "position"):
+        assert slopes[name].flat[1] == pytest.approx((loss(name, 1e-5) - loss(name, -1e-5)) / 2e-5, rel=1e-4, abs=1e-7)
+
+
 def test_insults_deep_inside_long_words_are_read():
     """Made-up words without spaces; 'vilething' stands for an insult."""
     texts = [("good fine nice " * 5 + str(i)) for i in range(60)] + [f"good vilething fine {i}" for i in range(60)]
